@@ -51,8 +51,7 @@ def incremental_results_upsert(spark: SparkSession, data_dir: str,
 
     raw = tables.exam_results(spark, data_dir)
     ts = F.to_timestamp(F.lit(cutoff))
-    store = ResultsStore(spark, work_path(spark, "results_upsert", data_dir, cutoff))
-    store.reset()
+    store = ResultsStore(spark, work_path(spark, "results_upsert", data_dir, cutoff, fresh=True))
     store.apply_batch(raw.where(F.col("published_at") < ts), 0)
     store.apply_batch(raw.where(~(F.col("published_at") < ts)), 1)
     return store.current()
@@ -240,3 +239,33 @@ HISTORY_STATE_SQL = CHAIN_ALL + """
 SELECT institution_id, programme_id, year, depth,
   CASE WHEN depth = 0 THEN 'zero' WHEN depth = 1 THEN 'low' ELSE 'normal' END AS state
 FROM feat_all"""
+
+
+# ---------------------------------------------------------------- exports
+
+
+def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cohort feature table as UTF-8 CSV with a header (RFC 4180 quoting,
+    null as an empty field, empty string as ""), read it back under the declared
+    schema and check row count and columns."""
+    from panelcast.sources.export import write_csv_checked
+
+    feats = common.features(spark, data_dir, cohort=True)
+    path = work_path(spark, "export_csv", data_dir)
+    return write_csv_checked(feats, path)
+
+
+EXPORT_CSV_SQL = BUILD_FEATURE_TABLE_SQL
+
+
+def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cohort feature table as JSON lines with every field present (nulls
+    written, NaN and infinities as null), read it back and check the row count."""
+    from panelcast.sources.export import write_json_checked
+
+    feats = common.features(spark, data_dir, cohort=True)
+    path = work_path(spark, "export_json", data_dir)
+    return write_json_checked(feats, path)
+
+
+EXPORT_JSON_SQL = BUILD_FEATURE_TABLE_SQL
