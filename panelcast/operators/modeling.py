@@ -187,9 +187,10 @@ def preprocessing_stages(prep: Preprocessing, spec: FeatureSpec = DEFAULT_SPEC,
         stages.append(idx)
         onehots.append(c)
     if onehots:
+        # The indexers' "unseen" label is their last index; dropping the last slot
+        # encodes unseen and null values as all zeros.
         stages.append(OneHotEncoder(inputCols=[f"i_{c}" for c in onehots],
-                                    outputCols=[f"o_{c}" for c in onehots], dropLast=True,
-                                    handleInvalid="keep"))
+                                    outputCols=[f"o_{c}" for c in onehots], dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"z_{c}" for c in spec.numeric]
                                   + [f"o_{c}" for c in onehots], outputCol=output,
                                   handleInvalid="keep"))
