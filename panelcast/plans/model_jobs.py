@@ -240,3 +240,61 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(per.items()), "column_name string, importance double")
 
 
+
+
+# ------------------------------------------------------------------ nearest neighbours
+
+
+def _knn_frames(d: Design):
+    """Numeric standardised slots as `vec` (the two most spread history features first,
+    used for grid blocking) and the one-hot category code of each categorical column
+    (1-based slot within its block, 0 for null or unseen)."""
+    from pyspark.ml.functions import vector_to_array
+
+    arr = vector_to_array(F.col("features"))
+    order = [1, 8] + [i for i in range(len(NUMERIC_PREDICTORS)) if i not in (1, 8)]
+    vec = F.array(*[arr[i] for i in order])
+    codes, off = [], len(NUMERIC_PREDICTORS)
+    for c in CATEGORICAL_PREDICTORS:
+        n = len(d.prep.categories[c])
+        code = (F.array_position(F.slice(arr, off + 1, n), 1.0).cast("int") if n
+                else F.lit(0))
+        codes.append(code.alias(c))
+        off += n
+    return vec, F.struct(*codes)
+
+
+def _category_sq(q, p):
+    total = F.lit(0.0)
+    for c in CATEGORICAL_PREDICTORS:
+        a, b = q[c], p[c]
+        total = total + (F.when((a > 0) & (b > 0) & (a == b), 0.0)
+                         .when((a > 0) & (b > 0), 2.0)
+                         .when((a > 0) | (b > 0), 1.0).otherwise(0.0))
+    return total
+
+
+def knn_predictions(d: Design, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Mean score of the k nearest training rows (Euclidean over the full encoded
+    vector; a category mismatch adds 2, a one-sided category 1), ties to smaller keys."""
+    from panelcast.operators.neighbours import nearest
+
+    vec, codes = _knn_frames(d)
+    train = d.train.select(*KEYS, F.lit("*").alias("grp"), vec.alias("vec"),
+                           codes.alias("px"), "score").checkpoint(eager=True)
+    n_train = train.count()
+    q = queries.select(*KEYS, "split", F.lit("*").alias("grp"), vec.alias("vec"),
+                       codes.alias("qx"), F.lit(n_train).alias("_avail"))
+    width = max(0.05, min(1.0, 2.0 * (12.0 / max(n_train, 1)) ** 0.5))
+    nn = nearest(q, train, list(KEYS), list(KEYS), k, 2, width, need=F.col("_avail"),
+                 extra_sq=_category_sq)
+    agg = nn.groupBy(*KEYS).agg(F.avg("score").alias("prediction"),
+                                F.max("distance").alias("kth_distance"))
+    return queries.select(*KEYS, "split").join(agg, list(KEYS), "left")
+
+
+def knn_regress(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each validation and test row's score as the mean of its k nearest training rows."""
+    d = design(spark, data_dir)
+    vt = d.rows.where(F.col("split").isin("validation", "test"))
+    return knn_predictions(d, vt, k).select(*KEYS, "split", "prediction", "kth_distance")
