@@ -298,3 +298,57 @@ def knn_regress(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     d = design(spark, data_dir)
     vt = d.rows.where(F.col("split").isin("validation", "test"))
     return knn_predictions(d, vt, k).select(*KEYS, "split", "prediction", "kth_distance")
+
+
+# ------------------------------------------------------------------ explanations
+
+
+def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path-dependent Shapley values of the v2 forest for every test row (validation
+    rows when there is no test row) and encoded slot, with the base value."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.functions import vector_to_array
+
+    from panelcast.operators import treeshap as ts
+    from panelcast.session import work_path
+
+    d = design(spark, data_dir)
+    rf = md.tree_estimator("random_forest_v2").fit(d.train)
+    path = work_path(spark, "tree_shap_model", data_dir)
+    rf.write().overwrite().save(path)
+    nodes = spark.read.parquet(f"{path}/data")
+    if nodes.count() > ts.MAX_NODES:
+        raise ValueError("forest too large to broadcast for explanation")
+    pdf = nodes.select("treeID", "nodeData.id", "nodeData.prediction",
+                       F.col("nodeData.impurityStats")[0].alias("cover"),
+                       "nodeData.leftChild", "nodeData.rightChild",
+                       "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
+                       "nodeData.split.numCategories").toPandas()
+    forest = spark.sparkContext.broadcast(ts.trees_from_nodes(pdf))
+    names = d.prep.slot_names()
+    n_test = d.rows.where(F.col("split") == "test").count()
+    which = "test" if n_test > 0 else "validation"
+    rows = d.rows.where(F.col("split") == which).select(
+        *KEYS, vector_to_array("features").alias("x"))
+
+    def explain(batches):
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.stack(b["x"].to_numpy())
+            phi, base = ts.forest_shap(forest.value, x)
+            n, m = x.shape
+            yield pd.DataFrame({
+                "institution_id": np.repeat(b["institution_id"].to_numpy(), m),
+                "programme_id": np.repeat(b["programme_id"].to_numpy(), m),
+                "year": np.repeat(b["year"].to_numpy(), m).astype("int32"),
+                "slot": np.tile(np.array(names, dtype=object), n),
+                "raw_value": x.reshape(-1),
+                "attribution": phi.reshape(-1),
+                "base": np.full(n * m, base),
+            })
+
+    schema = ("institution_id long, programme_id long, year int, slot string, "
+              "raw_value double, attribution double, base double")
+    return rows.mapInPandas(explain, schema)
