@@ -37,12 +37,23 @@ class Design:
         return self.rows.where(F.col("split") == "train")
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def design(spark: SparkSession, data_dir: str) -> Design:
+    """Encode the modelling rows once. Iterative learners run one Spark job per
+    iteration or tree level, so the encoded rows are held in partitions sized to the
+    data (about ROWS_PER_PARTITION rows each) rather than the shuffle default."""
     rows = with_split(panel_jobs.modeling_rows(spark, data_dir))
     train = rows.where(F.col("split") == "train")
     prep, model = fit_design(train)
-    enc = model.transform(rows).select(*rows.columns, "features")
-    return Design(enc.persist(StorageLevel.MEMORY_AND_DISK), prep, model)
+    enc = model.transform(rows).select(*rows.columns, "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    n = enc.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    if parts < enc.rdd.getNumPartitions():
+        enc = enc.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    return Design(enc, prep, model)
 
 
 def preprocess_stats(spark: SparkSession, data_dir: str) -> DataFrame:
