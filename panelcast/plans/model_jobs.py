@@ -297,8 +297,10 @@ def knn_predictions(d: Design, queries: DataFrame, k: int = 5) -> DataFrame:
     q = queries.select(*KEYS, "split", F.lit("*").alias("grp"), vec.alias("vec"),
                        codes.alias("qx"), F.lit(n_train).alias("_avail"))
     width = max(0.05, min(1.0, 2.0 * (12.0 / max(n_train, 1)) ** 0.5))
+    # Category mismatches dominate these distances, so a numeric grid cannot bound
+    # them; the search goes straight to the salted comparison with every train row.
     nn = nearest(q, train, list(KEYS), list(KEYS), k, 2, width, need=F.col("_avail"),
-                 extra_sq=_category_sq)
+                 extra_sq=_category_sq, dims=len(NUMERIC_PREDICTORS), grid_rounds=0)
     agg = nn.groupBy(*KEYS).agg(F.avg("score").alias("prediction"),
                                 F.max("distance").alias("kth_distance"))
     return queries.select(*KEYS, "split").join(agg, list(KEYS), "left")
