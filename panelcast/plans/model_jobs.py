@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import models as md
 from panelcast.operators.modeling import (Preprocessing, fit_design, preprocess_stats_frame,
-                                          sparse_slots, with_split)
+                                          with_split)
 from panelcast.plans import panel_jobs
 from panelcast.plans.sql_parts import CHAIN_MODELING
 from panelcast.spec import CATEGORICAL_PREDICTORS, ENTITY, NUMERIC_PREDICTORS
@@ -36,6 +36,13 @@ class Design:
     def train(self) -> DataFrame:
         return self.rows.where(F.col("split") == "train")
 
+    @property
+    def raw(self) -> DataFrame:
+        """The modelling rows and split, without the encoding's columns."""
+        derived = [c for c in self.rows.columns
+                   if c == "features" or c.startswith("z_") or c.startswith("i_")]
+        return self.rows.drop(*derived)
+
 
 ROWS_PER_PARTITION = 200_000
 
@@ -47,7 +54,9 @@ def design(spark: SparkSession, data_dir: str) -> Design:
     rows = with_split(panel_jobs.modeling_rows(spark, data_dir))
     train = rows.where(F.col("split") == "train")
     prep, model = fit_design(train)
-    enc = model.transform(rows).select(*rows.columns, "features") \
+    codes = [f"i_{c}" for c in CATEGORICAL_PREDICTORS if prep.categories[c]]
+    enc = model.transform(rows).select(*rows.columns, *[f"z_{c}" for c in NUMERIC_PREDICTORS],
+                                       *codes, "features") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     n = enc.count()
     parts = max(1, -(-n // ROWS_PER_PARTITION))
@@ -88,11 +97,27 @@ PREPROCESS_STATS_SQL = CHAIN_MODELING + _num_stats_sql() + "\nSELECT * FROM (" +
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each modelling row as its sparse encoded vector (non-zero slots only)."""
+    """Each modelling row as its sparse encoded vector (non-zero slots only).
+
+    The non-zero slots are known by construction: the 13 standardised numerics, then
+    for each category column the slot of its indexed value (an unseen or null value,
+    indexed past the training labels, has none). They are read from the pipeline's
+    own columns instead of scanning every slot of the wide vector."""
     d = design(spark, data_dir)
-    width, idx, vals = sparse_slots("features")
-    return d.rows.select(*KEYS, "split", width.alias("width"), idx.alias("indices"),
-                         vals.alias("values"))
+    slots = [F.struct(F.lit(i).alias("i"), F.col(f"z_{c}").alias("v"))
+             for i, c in enumerate(NUMERIC_PREDICTORS)]
+    offset = len(NUMERIC_PREDICTORS)
+    for c in CATEGORICAL_PREDICTORS:
+        n = len(d.prep.categories[c])
+        if n:
+            code = F.col(f"i_{c}")
+            slots.append(F.when(code < n, F.struct((F.lit(offset) + code.cast("int"))
+                                                   .alias("i"), F.lit(1.0).alias("v"))))
+        offset += n
+    nz = F.filter(F.array_compact(F.array(*slots)), lambda x: x["v"] != 0)
+    return d.rows.select(*KEYS, "split", F.lit(d.width).cast("int").alias("width"),
+                         F.transform(nz, lambda x: x["i"]).cast("array<int>").alias("indices"),
+                         F.transform(nz, lambda x: x["v"]).alias("values"))
 
 
 def _design_sql() -> str:
