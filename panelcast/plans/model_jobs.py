@@ -312,20 +312,18 @@ def _category_sq(q, p):
 
 def knn_predictions(d: Design, queries: DataFrame, k: int = 5) -> DataFrame:
     """Mean score of the k nearest training rows (Euclidean over the full encoded
-    vector; a category mismatch adds 2, a one-sided category 1), ties to smaller keys."""
-    from panelcast.operators.neighbours import nearest
+    vector; a category mismatch adds 2, a one-sided category 1), ties to smaller keys.
+
+    Category mismatches dominate these distances, so no numeric grid can bound them:
+    every query meets every training row in a blocked comparison (see blocked_knn)."""
+    from panelcast.operators.neighbours import blocked_knn
 
     vec, codes = _knn_frames(d)
-    train = d.train.select(*KEYS, F.lit("*").alias("grp"), vec.alias("vec"),
-                           codes.alias("px"), "score").checkpoint(eager=True)
-    n_train = train.count()
-    q = queries.select(*KEYS, "split", F.lit("*").alias("grp"), vec.alias("vec"),
-                       codes.alias("qx"), F.lit(n_train).alias("_avail"))
-    width = max(0.05, min(1.0, 2.0 * (12.0 / max(n_train, 1)) ** 0.5))
-    # Category mismatches dominate these distances, so a numeric grid cannot bound
-    # them; the search goes straight to the salted comparison with every train row.
-    nn = nearest(q, train, list(KEYS), list(KEYS), k, 2, width, need=F.col("_avail"),
-                 extra_sq=_category_sq, dims=len(NUMERIC_PREDICTORS), grid_rounds=0)
+    codes_arr = F.array(*[codes[c] for c in CATEGORICAL_PREDICTORS])
+    train = d.train.select(*KEYS, vec.alias("vec"), codes_arr.alias("codes"), "score") \
+        .checkpoint(eager=True)
+    q = queries.select(*KEYS, vec.alias("vec"), codes_arr.alias("codes")).checkpoint(eager=True)
+    nn = blocked_knn(q, train, list(KEYS), list(KEYS), k, "score")
     agg = nn.groupBy(*KEYS).agg(F.avg("score").alias("prediction"),
                                 F.max("distance").alias("kth_distance"))
     return queries.select(*KEYS, "split").join(agg, list(KEYS), "left")
