@@ -388,3 +388,16 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("institution_id long, programme_id long, year int, slot string, "
               "raw_value double, attribution double, base double")
     return rows.mapInPandas(explain, schema)
+
+
+# ------------------------------------------------------------------ input drift
+
+
+def feature_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Population stability index of each numeric predictor in the validation and
+    test years against the training years (deciles of the training values)."""
+    from panelcast.operators.drift import population_stability
+
+    rows = with_split(panel_jobs.modeling_rows(spark, data_dir)).where(
+        F.col("split").isin("train", "validation", "test"))
+    return population_stability(rows, NUMERIC_PREDICTORS, bins)

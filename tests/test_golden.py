@@ -112,3 +112,17 @@ def test_identical_profiles_get_distinct_peers(spark):
         peers = {r["peer_programme_id"] for r in lst}
         assert len(lst) == 5 and pid not in peers and len(peers) == 5
         assert all(r["distance"] == 0.0 for r in lst)
+
+
+def test_population_stability(spark):
+    from panelcast.operators.drift import population_stability
+
+    # Made-up rows: validation repeats the training values, test is shifted upwards.
+    train = [("train", float(v)) for v in range(100)]
+    same = [("validation", float(v)) for v in range(100)]
+    shifted = [("test", float(v) + 50.0) for v in range(100)] + [("test", None)]
+    rows = spark.createDataFrame(train + same + shifted, "split string, x double")
+    got = {r["split"]: r for r in population_stability(rows, ("x",)).collect()}
+    assert abs(got["validation"]["psi"]) < 1e-12
+    assert got["test"]["psi"] > 1.0
+    assert abs(got["test"]["missing_share"] - 1 / 101) < 1e-12
