@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,11 +206,3 @@ def fit_design(train: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     prep = prep or fit_preprocessing(train, spec)
     model = Pipeline(stages=preprocessing_stages(prep, spec)).fit(train)
     return prep, model
-
-
-def sparse_slots(vec_col: str = "features"):
-    """(width, indices, values) of the non-zero slots of a vector column."""
-    arr = vector_to_array(F.col(vec_col))
-    idx = F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: F.element_at(arr, i + 1) != 0)
-    vals = F.transform(idx, lambda i: F.element_at(arr, i + 1))
-    return F.size(arr).cast("int"), idx.cast("array<int>"), vals

@@ -210,6 +210,18 @@ def audit_features(spark: SparkSession, data_dir: str) -> DataFrame:
                   common.panel(spark, data_dir, cohort=True))
 
 
+AUDIT_FEATURES_SQL = CHAIN_COHORT + """
+SELECT 'non_empty' AS rule, (CASE WHEN (SELECT count(*) FROM feat) = 0 THEN 1 ELSE 0 END)::BIGINT AS violations
+UNION ALL SELECT 'row_count', abs((SELECT count(*) FROM feat) - (SELECT count(*) FROM cpanel))::BIGINT
+UNION ALL SELECT 'duplicate_entity_year', (SELECT count(*) - count(DISTINCT (institution_id, programme_id, year)) FROM feat)::BIGINT
+UNION ALL SELECT 'first_row_nulls', (SELECT count(*) FROM feat WHERE depth = 0 AND (prev_score IS NOT NULL
+  OR change IS NOT NULL OR change_pct IS NOT NULL OR mean_2 IS NOT NULL OR std_2 IS NOT NULL
+  OR mean_3 IS NOT NULL OR std_3 IS NOT NULL OR growth_rate IS NOT NULL OR prior_max IS NOT NULL
+  OR prior_min IS NOT NULL OR gap_to_peak IS NOT NULL))::BIGINT
+UNION ALL SELECT 'first_row_zeros', (SELECT count(*) FROM feat WHERE depth = 0 AND (rise_flag <> 0
+  OR fall_flag <> 0 OR depth <> 0 OR tenure <> 0 OR coalesce(growth_since_start <> 0, false)))::BIGINT"""
+
+
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct values of each categorical predictor in the cohort panel."""
     from panelcast.operators.modeling import category_domains as _domains
