@@ -43,6 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            # Named by the cluster but not yet applied to this context: apply it, so
+            # DataFrame.checkpoint() writes to the same shared folder.
+            sc.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
