@@ -351,7 +351,7 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     d = design(spark, data_dir)
     rf = md.tree_estimator("random_forest_v2").fit(d.train)
-    path = work_path(spark, "tree_shap_model", data_dir)
+    path = work_path(spark, "tree_shap_model", data_dir, fresh=True)
     rf.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data")
     if nodes.count() > ts.MAX_NODES:

@@ -28,10 +28,10 @@ from panelcast.spec import DEFAULT_SPEC, ENTITY
 def ingest_exam_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw results under the declared schema, quarantine bad rows with reason
     codes, keep the latest publication per natural key and write the current table
-    partitioned by year. Reruns overwrite the same folders, so they are idempotent."""
+    partitioned by year. Each run writes a new folder; a rerun yields the same table."""
     raw = tables.exam_results(spark, data_dir)
     good, bad = ing.split_valid(raw)
-    base = work_path(spark, "current_results", data_dir)
+    base = work_path(spark, "current_results", data_dir, fresh=True)
     (bad.write.mode("overwrite").parquet(f"{base}/quarantine"))
     (ing.keep_latest(good).write.mode("overwrite").partitionBy("year")
      .parquet(f"{base}/current"))
@@ -112,7 +112,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, cohort: bool = True)
     from panelcast.operators.audits import audit_features as _audit
 
     feats = common.features(spark, data_dir, cohort=cohort)
-    base = work_path(spark, "feature_table", data_dir, str(cohort))
+    base = work_path(spark, "feature_table", data_dir, str(cohort), fresh=True)
     feats.write.mode("overwrite").partitionBy("year").parquet(f"{base}/features")
     written = spark.read.parquet(f"{base}/features").select(*FEATURE_TABLE_COLUMNS)
     panel = common.panel(spark, data_dir, cohort=cohort)
@@ -263,7 +263,7 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.sources.export import write_csv_checked
 
     feats = common.features(spark, data_dir, cohort=True)
-    path = work_path(spark, "export_csv", data_dir)
+    path = work_path(spark, "export_csv", data_dir, fresh=True)
     return write_csv_checked(feats, path)
 
 
@@ -276,7 +276,7 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.sources.export import write_json_checked
 
     feats = common.features(spark, data_dir, cohort=True)
-    path = work_path(spark, "export_json", data_dir)
+    path = work_path(spark, "export_json", data_dir, fresh=True)
     return write_json_checked(feats, path)
 
 

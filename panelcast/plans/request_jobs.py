@@ -88,7 +88,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str,
     v = rq.validate(tables.score_requests(spark, data_dir), domains)
     b = bd.load_bundle(tables.model_terms(spark, data_dir), bundle_id)
     out = rq.score(v, b).select(*rq.RESULT_COLUMNS)
-    base = work_path(spark, "scored_requests", data_dir, bundle_id)
+    base = work_path(spark, "scored_requests", data_dir, bundle_id, fresh=True)
     out.write.mode("overwrite").parquet(f"{base}/all")
     written = spark.read.parquet(f"{base}/all")
     written.where("valid").write.mode("overwrite").parquet(f"{base}/scored")

@@ -56,8 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str, *parts: str, fresh: bool = False) -> str:
     """A folder for one job's output under the shared work folder.
 
-    With fresh=False the path is stable for the same inputs, so a rerun overwrites
-    its own earlier output (idempotent reruns); fresh=True adds a unique suffix.
+    fresh=True adds a unique suffix, so a batch job never touches output of another
+    run. fresh=False gives a stable path per input, used by streams, whose checkpoint
+    and batch-keyed output must be found again after a restart.
     """
     tag = hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12] if parts else "default"
     path = f"{checkpoint_root(spark)}/panelcast/{job}/{tag}"
