@@ -93,3 +93,27 @@ def test_csv_export_round_trip(spark, small_dir):
     back = panel_jobs.export_csv(spark, small_dir)
     feats = common.features(spark, small_dir, cohort=True)
     assert _same(back, feats)
+
+
+def test_feature_refresh_over_waves_equals_full_build(spark, small_dir):
+    """Result rows arrive in three waves; the refreshed feature table after the last
+    wave equals the feature table built from all rows at once."""
+    from panelcast.streaming.jobs import refresh_features
+
+    raw = tables.exam_results(spark, small_dir)
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cuts = ["2019-06-01", "2023-06-01"]
+    ts = [F.to_timestamp(F.lit(c)) for c in cuts]
+    waves = [raw.where(F.col("published_at") < ts[0]),
+             raw.where((F.col("published_at") >= ts[0]) & (F.col("published_at") < ts[1])),
+             raw.where(F.col("published_at") >= ts[1])]
+    feats = None
+    for i, w in enumerate(waves):
+        w.write.parquet(os.path.join(src, f"wave{i}"))
+        feats = refresh_features(spark, f"{src}/wave*", root, max_files=1)
+    got = feats.version(feats.latest())
+    want = common.features(spark, small_dir, cohort=True)
+    cols = want.columns
+    r6 = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
+    assert _same(got.select(*cols).select(*r6), want.select(*r6))
