@@ -25,17 +25,21 @@ from panelcast.spec import DEFAULT_SPEC, ENTITY
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_exam_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_exam_results(spark: SparkSession, data_dir: str,
+                        publish_to: str | None = None) -> DataFrame:
     """Load raw results under the declared schema, quarantine bad rows with reason
     codes, keep the latest publication per natural key and write the current table
-    partitioned by year. Each run writes a new folder; a rerun yields the same table."""
+    partitioned by year. Each run writes a new folder; a rerun yields the same table.
+    With `publish_to` (e.g. `<data_dir>/current_results.parquet`, a path that must not
+    exist yet) the current table is written there, and later jobs reading that data
+    folder use it instead of recomputing the current rows."""
     raw = tables.exam_results(spark, data_dir)
     good, bad = ing.split_valid(raw)
     base = work_path(spark, "current_results", data_dir, fresh=True)
     (bad.write.mode("overwrite").parquet(f"{base}/quarantine"))
-    (ing.keep_latest(good).write.mode("overwrite").partitionBy("year")
-     .parquet(f"{base}/current"))
-    return spark.read.schema(EXAM_RESULTS).parquet(f"{base}/current").select(*EXAM_COLUMNS)
+    target = publish_to or f"{base}/current"
+    (ing.keep_latest(good).write.mode("errorifexists").partitionBy("year").parquet(target))
+    return spark.read.schema(EXAM_RESULTS).parquet(target).select(*EXAM_COLUMNS)
 
 
 INGEST_EXAM_RESULTS_SQL = with_ctes(CURRENT_RESULTS_CTE) + " SELECT * FROM cur"

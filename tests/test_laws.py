@@ -117,3 +117,25 @@ def test_feature_refresh_over_waves_equals_full_build(spark, small_dir):
     cols = want.columns
     r6 = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
     assert _same(got.select(*cols).select(*r6), want.select(*r6))
+
+
+def test_jobs_read_a_published_current_table(spark, small_dir):
+    """With the current table published beside the raw tables, a profile job reads
+    only its columns and returns the same result."""
+    import io
+    import contextlib
+
+    from panelcast.plans import profile_jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.exam_results(spark, small_dir).write.parquet(f"{folder}/exam_results.parquet")
+    before = profile_jobs.period_trend(spark, folder)
+    panel_jobs.ingest_exam_results(spark, folder,
+                                   publish_to=f"{folder}/current_results.parquet")
+    after = profile_jobs.period_trend(spark, folder)
+    assert _same(before, after)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        after.explain()
+    assert "published_at" not in [line for line in buf.getvalue().splitlines()
+                                  if "ReadSchema" in line][0]
