@@ -126,3 +126,57 @@ def test_population_stability(spark):
     assert abs(got["validation"]["psi"]) < 1e-12
     assert got["test"]["psi"] > 1.0
     assert abs(got["test"]["missing_share"] - 1 / 101) < 1e-12
+
+
+def test_temporal_split_fallback(spark):
+    from panelcast.operators.modeling import temporal_split
+
+    normal = spark.createDataFrame([(y,) for y in (2020, 2021, 2023, 2024, 2025)], "year int")
+    got = {r["split"]: r for r in temporal_split(normal).collect()}
+    assert (got["train"]["rows"], got["train"]["first_year"], got["train"]["last_year"]) == (
+        3, 2020, 2023)
+    assert got["validation"]["rows"] == 1 and got["test"]["rows"] == 1
+    # No validation year: train <= 2024, validation = 2025, no test split.
+    gap = spark.createDataFrame([(y,) for y in (2020, 2021, 2025)], "year int")
+    got = {r["split"]: r for r in temporal_split(gap).collect()}
+    assert set(got) == {"train", "validation"}
+    assert got["train"]["rows"] == 2 and got["validation"]["last_year"] == 2025
+
+
+def test_histogram_edges(spark):
+    from panelcast.operators.profiling import histogram
+
+    vals = spark.createDataFrame([(0.0,), (5.0,), (10.0,), (None,), (float("nan"),)],
+                                 "global_score double")
+    rows = histogram(vals, bins=2).orderBy("bin").collect()
+    assert [(r["bin"], r["lower"], r["upper"], r["count"]) for r in rows] == [
+        (1, 0.0, 5.0, 1), (2, 5.0, 10.0, 2)]
+    one = spark.createDataFrame([(7.0,), (7.0,)], "global_score double")
+    rows = histogram(one, bins=4).orderBy("bin").collect()
+    assert rows[0]["lower"] == 6.5 and rows[-1]["upper"] == 7.5
+    assert sum(r["count"] for r in rows) == 2
+
+
+def test_quarantine_reasons(spark):
+    import datetime
+
+    from panelcast.operators.ingest import split_valid
+    from panelcast.sources.schemas import EXAM_RESULTS
+
+    def row(year, module, gs, ms, hc):
+        vals = {"year": year, "institution_id": 1, "programme_id": 2, "module_name": module,
+                "global_score": gs, "module_score": ms, "headcount": hc,
+                "published_at": datetime.datetime(2025, 2, 1), "field_name": "MEDICINA",
+                "programme_name": "MEDICINA", "institution_name": "X"}
+        return tuple(vals.get(f.name) for f in EXAM_RESULTS.fields)
+
+    # Made-up published rows, one per fault.
+    df = spark.createDataFrame([
+        row(2024, "M", 150.0, 150.0, 10), row(None, "M", 150.0, 150.0, 10),
+        row(1990, "M", 150.0, 150.0, 10), row(2024, None, float("nan"), 999.0, -1),
+        row(2024, "M", None, None, None)], EXAM_RESULTS)
+    good, bad = split_valid(df)
+    assert good.count() == 2
+    reasons = sorted(tuple(r["reasons"]) for r in bad.collect())
+    assert reasons == [("missing_module_name", "bad_global_score", "bad_module_score",
+                        "negative_headcount"), ("missing_year",), ("year_out_of_range",)]
