@@ -60,3 +60,35 @@ def test_approximate_peers_laws(spark, small_dir):
     recall = listed.join(hits, keys, "left").select(
         F.avg(F.coalesce(F.col("count"), F.lit(0)) / F.col("n"))).first()[0]
     assert recall >= 0.9
+
+
+def test_request_stream_over_waves_has_one_row_per_request(spark, small_dir):
+    """Requests arrive in two waves, the second repeating some ids of the first as later
+    retries; the stream writes each id once and equals the batch job."""
+    import os
+    import tempfile
+
+    from panelcast.operators import bundles as bd
+    from panelcast.plans import panel_jobs, request_jobs
+    from panelcast.sources import tables
+    from panelcast.streaming.jobs import score_requests
+
+    reqs = tables.score_requests(spark, small_dir)
+    firsts = rq.first_receipt(reqs).select(*reqs.columns)
+    ids = [r[0] for r in firsts.select("request_id").orderBy("request_id").collect()]
+    half = ids[len(ids) // 2]
+    wave1 = firsts.where(F.col("request_id") < half)
+    retries = (firsts.where(F.col("request_id") < half).limit(10)
+               .withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 HOURS")))
+    wave2 = firsts.where(F.col("request_id") >= half).unionByName(retries)
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    domains = panel_jobs.category_domains(spark, small_dir)
+    bundle = bd.load_bundle(tables.model_terms(spark, small_dir), "bundle_2025_a")
+    out = None
+    for i, w in enumerate((wave1, wave2)):
+        w.write.parquet(os.path.join(src, f"wave{i}"))
+        out = score_requests(spark, f"{src}/wave*", root, domains, bundle, max_files=1)
+    assert out.count() == out.select("request_id").distinct().count() == len(ids)
+    batch = request_jobs.score_requests_batch(spark, small_dir)
+    assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
