@@ -139,3 +139,14 @@ def test_jobs_read_a_published_current_table(spark, small_dir):
         after.explain()
     assert "published_at" not in [line for line in buf.getvalue().splitlines()
                                   if "ReadSchema" in line][0]
+
+
+def test_appending_a_later_year_leaves_earlier_rows_unchanged(spark, small_dir):
+    from panelcast.functions.columns import is_cohort
+    from panelcast.operators.features import feature_history
+    from panelcast.operators.panel import build_panel
+
+    cur = current_results(tables.exam_results(spark, small_dir)).where(is_cohort())
+    full = feature_history(build_panel(cur)).where(F.col("year") <= 2024)
+    cut = feature_history(build_panel(cur.where(F.col("year") <= 2024)))
+    assert _same(full, cut)
