@@ -180,3 +180,24 @@ def test_quarantine_reasons(spark):
     reasons = sorted(tuple(r["reasons"]) for r in bad.collect())
     assert reasons == [("missing_module_name", "bad_global_score", "bad_module_score",
                         "negative_headcount"), ("missing_year",), ("year_out_of_range",)]
+
+
+def test_approximate_thresholds_rank_error(spark):
+    import numpy as np
+
+    from panelcast.operators import recommend as rc
+
+    rng = np.random.default_rng(7)
+    vals = rng.normal(160, 12, 5000).round(1)
+    cols = ["observed", "prediction", "change", "volatility", "abs_change", "test_error"]
+    ev = spark.createDataFrame([tuple(float(v) for _ in cols) for v in vals],
+                               ", ".join(f"{c} double" for c in cols))
+    got = rc.calibrate(ev, approximate=True).first()
+    srt = np.sort(vals)
+    n = len(vals)
+    for name, p in (("observed_q25", 0.25), ("observed_q75", 0.75)):
+        v = got[name]
+        assert v in set(vals.tolist())
+        lo, hi = np.searchsorted(srt, v, "left"), np.searchsorted(srt, v, "right") - 1
+        target = p * (n - 1)
+        assert min(abs(lo - target), abs(hi - target)) <= 0.001 * n or lo <= target <= hi
