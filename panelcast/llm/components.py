@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import materialise
 
+SALTS = 16
+
 
 class Forest:
     """Union-find over 0..n-1 that merges whole arrays of links at once."""
@@ -45,8 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two contractions until nothing changes: every node's larger neighbours,
     then its smaller ones, are attached to the smallest node it knows. Each round halves
     paths, so rounds grow with the logarithm of the longest chain, and each is written to
-    the shared checkpoint folder. Hubs are reduced by partial minima; the joins that
-    remain are plain equi-joins, which adaptive execution splits when a key is hot.
+    the shared checkpoint folder. Hubs are reduced by partial minima and salted joins.
     """
     links = materialise(
         edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -61,14 +62,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialise(_towards_smaller(_towards_larger(links)))
 
 
+def _attach(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Link each v of `links` (u, v) to the smallest node m that `least` knows for u.
+
+    A hub may hold a large share of the links, so both sides also meet on a salt taken
+    from v.
+    """
+    salted = links.withColumn("salt", F.expr(f"pmod(hash(v), {SALTS})"))
+    copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, ["u", "salt"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
 def _towards_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _attach(both.filter("v > u"), least)
 
 
 def _towards_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (links.join(least, "u").filter("v <> m")
-             .select(F.col("v").alias("u"), F.col("m").alias("v")))
-    return moved.union(least.select("u", "m")).distinct()
+    return _attach(links, least).filter("u <> v").union(least.select("u", "m")).distinct()
