@@ -48,12 +48,12 @@ class QualityModel:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         z = ((rows - self.mean) / self.scale) @ self.weights + self.bias
-        return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(z, -60, 60)))
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
-                            steps: int = 600, rate: float = 0.02,
-                            decay: float = 1e-3) -> QualityModel:
+                            steps: int = 500, rate: float = 0.02,
+                            decay: float = 1e-4) -> QualityModel:
     """Minimise the non-negative unbiased risk with logistic loss.
 
     The risk of taking unlabelled rows as negative, less the share that the prior says are
@@ -63,9 +63,9 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     mean = unlabelled.mean(axis=0)
     scale = np.maximum(unlabelled.std(axis=0), 1e-3)
     p, u = (positive - mean) / scale, (unlabelled - mean) / scale
-    w, b = np.zeros(p.shape[1]), 0.0
-    first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+    w, b = np.zeros(p.shape[1], p.dtype), 0.0
+    first, second = np.zeros(len(w) + 1, p.dtype), np.zeros(len(w) + 1, p.dtype)
+    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -60, 60)))
     mean_gradient = lambda rows, by: np.append(by @ rows, by.sum()) / len(rows)
     for t in range(1, steps + 1):
         zp, zu = p @ w + b, u @ w + b
@@ -79,14 +79,27 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(mean, scale, w, float(b))
 
 
+def estimate_prior(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among the unlabelled rows.
+
+    Whatever set of rows is taken, the unlabelled ones hold at least the prior times its
+    share of the positives. The smallest such ratio, over the sets that score above a value
+    and hold half the positives or more, is the tightest bound.
+    """
+    p, u = np.sort(model.score(positive)), np.sort(model.score(unlabelled))
+    cuts = p[:len(p) // 2 + 1]
+    above = lambda scores: 1 - np.searchsorted(scores, cuts) / len(scores)
+    return float(np.clip((above(u) / above(p)).min(), 0.01, 0.99))
+
+
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc_id",
           text: str = "text", label: str = "quality", rows_per_class: int = 8000) -> QualityModel:
     """Learn from at most `rows_per_class` positives and as many unlabelled texts.
 
     `may_learn` is a condition on the key. The positives are rows labelled 1, taken in the
     order of a hash of their key; the unlabelled texts are drawn alike from documents
-    without a label. The class prior is the share of 1 among the labels that may be learnt.
-    Without positives the prior decides alone.
+    without a label. The class prior is first taken as the share of 1 among the labels that may be
+    learnt, then estimated from the scores of a model fitted with that, and used again. Without positives the prior decides alone.
     """
     known = labels.filter(may_learn & F.col(label).isNotNull()).select(key, label)
     prior = known.agg(F.avg(F.col(label).cast("double"))).first()[0]
@@ -100,12 +113,14 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
         .select("trusted", "body"),
         lambda b: [b.column(0), [features(t).tobytes() for t in texts_of(b.column(1))]],
         "trusted boolean, row binary").toPandas()
-    table = np.frombuffer(b"".join(rows.row), np.float32).reshape(-1, FEATURES).astype(float)
+    table = np.frombuffer(b"".join(rows.row), np.float32).reshape(-1, FEATURES)
     trusted = rows.trusted.to_numpy(bool)
     if not trusted.any() or trusted.all():
         odds = min(max(0.5 if prior is None else prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES),
                             float(np.log(odds / (1 - odds))))
+    model = fit_positive_unlabelled(table[trusted], table[~trusted], prior)
+    prior = min(prior, estimate_prior(model, table[trusted], table[~trusted]))
     return fit_positive_unlabelled(table[trusted], table[~trusted], prior)
 
 
