@@ -42,6 +42,28 @@ def texts_of(column: pa.Array) -> Iterator[bytes]:
     return (v.as_py() or b"" for v in column)
 
 
+class RecentEntries(dict):
+    """A cache that computes missing entries with `make` and holds at most twice `size`.
+
+    When it is full, its entries become the older half, and those asked for again move
+    back, so frequent keys are never lost.
+    """
+
+    def __init__(self, size: int, make: Callable):
+        super().__init__()
+        self.size, self.make, self.older = size, make, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and continue from the written rows."""
     checkpoint_root(df.sparkSession)

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_batches, texts_of, utf8
+from panelcast.llm.batches import RecentEntries, map_batches, texts_of, utf8
 
 # The published split pattern of the 50k byte-level vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 60
-MAX_STATES = 400_000
-MAX_PIECES = 600_000
+MAX_STATES = 200_000
+MAX_PIECES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -167,28 +167,24 @@ class Transducer:
         return self.spines[rank]
 
 
-class Encoder(dict):
-    """Pieces of text and their ids as packed integers; a dictionary that fills itself."""
+class Encoder:
+    """Texts to packed ids; the pieces met recently are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         import regex
 
-        super().__init__()
         self.split = regex.compile(pattern).findall
         self.ranks, self.transducer = ranks, Transducer(ranks)
+        self.pieces = RecentEntries(MAX_PIECES, self._piece)
 
-    def __missing__(self, piece: str) -> bytes:
+    def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         rank = self.ranks.get(data)
-        ids = [rank] if rank is not None else self.transducer.encode(data)
-        packed = self[piece] = array("i", ids).tobytes()
-        return packed
+        return array("i", [rank] if rank is not None else self.transducer.encode(data)).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text, four bytes each."""
-        if len(self) > MAX_PIECES:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.split(text.decode())))
+        return b"".join(map(self.pieces.__getitem__, self.split(text.decode())))
 
 
 def decode_stream(ids: Iterable[int], tokens: list[bytes], at_once: int = 1 << 16) -> Iterator[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
 from itertools import repeat
@@ -12,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_batches, materialise, texts_of, utf8
+from panelcast.llm.batches import materialise, texts_of, utf8
 
 MAGIC = b"WVMX"
 BLOCK_WORDS = 8
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
+TEXTS_AT_ONCE = 200
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -140,29 +142,37 @@ def unpack(data: bytes) -> tuple[WaveletMatrix, list, list[int]]:
     return WaveletMatrix(header["length"], planes, ones), *json.loads(parts[0])
 
 
-class WordEncoder(dict):
-    """Ids of words by a tokenizer that treats blank-separated words one by one."""
+class WordEncoder:
+    """Ids by a tokenizer that ignores case and takes blank-separated words one by one."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed ids per text. New words are encoded together, each once."""
-        if len(self) > MAX_WORDS:
-            self.clear()
-        out = []
-        for text in texts:
-            words = text.split()
-            if new := [w for w in set(words) if w not in self]:
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                         add_special_tokens=False)
-                self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            out.append(b"".join(map(self.__getitem__, words)))
-        return out
+        """Packed ids per text. New words are encoded together, each once; those not met for
+        a while are forgotten."""
+        split = [text.lower().split() for text in texts]
+        if len(self.words) > MAX_WORDS:
+            self.words, self.older = {}, self.words
+        missing = set().union(*split).difference(self.words)
+        self.words.update((w, self.older[w]) for w in missing & self.older.keys())
+        self._learn([*missing.difference(self.older)])
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words as one text, and cut its ids where each word begins."""
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        cuts = np.searchsorted([begin for begin, _ in found.offsets], starts)
+        ids = np.array(found.ids, "<u4")
+        self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, cuts, cuts[1:]))
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -179,13 +189,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     `ids_per_shard`, so memory is bounded by that and the longest text. Files go through
     Spark's text writer, whose commit keeps those of finished tasks only, to any storage.
     """
-    kind = docs.schema[key].dataType.simpleString()
     end = struct.pack("<I", end_id)
-    encoded = map_batches(
-        docs.select(key, utf8(text).alias("body")),
-        lambda b: [b.column(0), [ids + end for ids in _encoder(tokenizer).encode(
-            [*texts_of(b.column(1))])]], f"`{key}` {kind}, ids binary")
-    ordered = encoded.repartitionByRange(F.col(key)).sortWithinPartitions(key, "ids")
+    # Texts are put in order before they are encoded: finding the ranges reads rows twice.
+    ordered = (docs.select(key, utf8(text).alias("body")).repartitionByRange(F.col(key))
+               .sortWithinPartitions(key, "body"))
 
     def shards(batches):
         keys, parts, total = [], [], 0
@@ -196,13 +203,16 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         for batch in batches:
-            for k, ids in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-                keys.append(k)
-                parts.append(ids)
-                total += len(ids) // 4
-                if total >= ids_per_shard:
-                    yield close()
-                    keys, parts, total = [], [], 0
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(i, TEXTS_AT_ONCE)
+                texts = _encoder(tokenizer).encode([*texts_of(some.column(1))])
+                for k, ids in zip(some.column(0).to_pylist(), texts):
+                    keys.append(k)
+                    parts.append(ids + end)
+                    total += len(parts[-1]) // 4
+                    if total >= ids_per_shard:
+                        yield close()
+                        keys, parts, total = [], [], 0
         if keys:
             yield close()
 
