@@ -16,11 +16,12 @@ def utf8(text: str | Column) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Apply `fn` to every Arrow batch of `df`; it returns one sequence per output column.
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], list], schema: str,
+                rows_at_once: int = 1000) -> DataFrame:
+    """Apply `fn` to `df` in Arrow batches; it returns one sequence per output column.
 
-    `schema` is a DDL string. Batches are handled one by one, so a task holds one batch
-    at a time whatever the partition's size.
+    `schema` is a DDL string. Batches are handled one by one, at most `rows_at_once` rows
+    each, so what a task holds does not depend on the partition's size.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -28,7 +29,8 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], list], schema: str
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, rows_at_once) for b in batches
+                      for i in range(0, b.num_rows, rows_at_once)):
             columns = fn(batch)
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, type=f.type)

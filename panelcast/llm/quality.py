@@ -113,15 +113,19 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
         .select("trusted", "body"),
         lambda b: [b.column(0), [features(t).tobytes() for t in texts_of(b.column(1))]],
         "trusted boolean, row binary").toPandas()
-    table = np.frombuffer(b"".join(rows.row), np.float32).reshape(-1, FEATURES)
     trusted = rows.trusted.to_numpy(bool)
+    table = np.empty((len(rows), FEATURES), np.float32)
+    for at, row in enumerate(rows.pop("row")):
+        table[at] = np.frombuffer(row, np.float32)
     if not trusted.any() or trusted.all():
         odds = min(max(0.5 if prior is None else prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES),
                             float(np.log(odds / (1 - odds))))
-    model = fit_positive_unlabelled(table[trusted], table[~trusted], prior)
-    prior = min(prior, estimate_prior(model, table[trusted], table[~trusted]))
-    return fit_positive_unlabelled(table[trusted], table[~trusted], prior)
+    positive, unlabelled = table[trusted], table[~trusted]
+    del table
+    model = fit_positive_unlabelled(positive, unlabelled, prior)
+    prior = min(prior, estimate_prior(model, positive, unlabelled))
+    return fit_positive_unlabelled(positive, unlabelled, prior)
 
 
 def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id",
