@@ -141,7 +141,7 @@ def remove_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     @F.udf("binary")
     def cut(body, ranges):
-        return cut_words(bytes(body), ranges)
+        return body if ranges is None else cut_words(bytes(body), ranges)
 
     clean = F.when(F.col("hit_words").isNull(), F.col(text)).otherwise(
         cut(utf8(text), "hit_words").cast("string"))
