@@ -72,10 +72,7 @@ def fit_linear(train: DataFrame, spec: LinearSpec, width: int, label: str = "sco
 
 
 def converged(model, max_iter: int = 10_000) -> bool:
-    try:
-        return model.summary.totalIterations < max_iter
-    except Exception:
-        return True
+    return not model.hasSummary or model.summary.totalIterations < max_iter
 
 
 def fit_linear_grid(train: DataFrame, specs: list[LinearSpec], width: int,

@@ -89,13 +89,17 @@ def rank_models(best: DataFrame, feature_set: str = "v2") -> DataFrame:
 
 
 def materiality(runs: DataFrame, min_gain: float = 0.05) -> DataFrame:
-    """Would the run's best challenger materially beat its recorded champion?"""
+    """Would the run's best challenger materially beat its recorded champion?
+
+    A champion that is not among the run's entries has no metrics to beat: its gain is null
+    and too small.
+    """
     checks = winner_check(runs).select("run_id", "best_model")
     ents = runs.select("run_id", "winner", _entries(runs).alias("es"))
     j = ents.join(checks, "run_id").where(F.col("winner").isNotNull()
                                           & F.col("best_model").isNotNull())
-    champ = F.element_at(F.filter("es", lambda s: s["model"] == F.col("winner")), 1)
-    chall = F.element_at(F.array_sort(F.filter("es", lambda s: s["vmae"].isNotNull())), 1)
+    champ = F.try_element_at(F.filter("es", lambda s: s["model"] == F.col("winner")), F.lit(1))
+    chall = F.try_element_at(F.array_sort(F.filter("es", lambda s: s["vmae"].isNotNull())), F.lit(1))
     x = j.select("run_id", F.col("winner").alias("champion"),
                  F.col("best_model").alias("challenger"),
                  (champ["vmae"] - chall["vmae"]).alias("gain"),

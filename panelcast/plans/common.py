@@ -9,32 +9,23 @@ from panelcast.functions.columns import is_cohort
 from panelcast.operators.features import feature_history
 from panelcast.operators.ingest import current_results
 from panelcast.operators.panel import build_panel
-from panelcast.sources import tables
+from panelcast.sources import schemas, tables
 from panelcast.spec import TEST_YEAR, TRAIN_END, VALID_YEAR
 
 
-CURRENT_TABLE = "current_results.parquet"
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Current result rows (validated, latest publication per natural key).
 
-    Keep-latest must carry whole rows through its shuffle (ties are broken on every
-    column). When the data folder also holds the current table written by
-    `ingest_exam_results` (`current_results.parquet`, partitioned by year), it is read
-    instead, so each job scans only its columns and years. Otherwise the current rows
-    are derived from the raw table.
+    They are derived from the raw table, unless `published` names the current table that
+    `ingest_exam_results` wrote; that one is partitioned by year, so a job scans only its
+    columns and years.
     """
-    from pyspark.errors import AnalysisException
-
-    from panelcast.sources.schemas import EXAM_COLUMNS, EXAM_RESULTS
-
-    path = f"{data_dir.rstrip('/')}/{CURRENT_TABLE}"
-    try:
-        written = spark.read.schema(EXAM_RESULTS).parquet(path)
-        return written.select(*EXAM_COLUMNS)
-    except AnalysisException:
-        return current_results(tables.exam_results(spark, data_dir))
+    if published:
+        return spark.read.schema(schemas.EXAM_RESULTS).parquet(published).select(
+            *schemas.EXAM_COLUMNS)
+    return current_results(tables.exam_results(spark, data_dir))
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -400,4 +400,5 @@ def feature_drift(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFra
 
     rows = with_split(panel_jobs.modeling_rows(spark, data_dir)).where(
         F.col("split").isin("train", "validation", "test"))
-    return population_stability(rows, NUMERIC_PREDICTORS, bins)
+    moving = [c for c in NUMERIC_PREDICTORS if c != "year"]  # the split itself moves the year
+    return population_stability(rows, moving, bins)

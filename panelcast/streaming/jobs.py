@@ -92,8 +92,12 @@ class FeatureStore:
             ranked = rank_desc_within(allrows, ["department_name", "year"], "prev_score",
                                       "dept_rank")
         else:
-            in_g = allrows.join(groups, ["department_name", "year"], "left_semi")
-            out_g = kept.join(groups, ["department_name", "year"], "left_anti")
+            # Rows without a department form a group of their own.
+            def in_groups(rows: DataFrame, how: str) -> DataFrame:
+                return rows.join(groups, rows["department_name"].eqNullSafe(groups["department_name"])
+                                 & rows["year"].eqNullSafe(groups["year"]), how)
+
+            in_g, out_g = in_groups(allrows, "left_semi"), in_groups(kept, "left_anti")
             ranked = rank_desc_within(in_g, ["department_name", "year"], "prev_score",
                                       "dept_rank").select(*FEATURE_TABLE_COLUMNS) \
                 .unionByName(out_g.select(*FEATURE_TABLE_COLUMNS))
@@ -134,8 +138,9 @@ def score_requests(spark: SparkSession, source: str, root: str, domains: DataFra
             seen = (spark.read.parquet(out).where(F.col("batch") < bid)
                     .select("request_id"))
             firsts = firsts.join(seen, "request_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # the first batch finds no output yet
+                raise
         v = rq.validate(firsts, known)
         scored = rq.score(v, bundle).select(*rq.RESULT_COLUMNS)
         scored.write.mode("overwrite").parquet(f"{out}/batch={bid}")

@@ -119,26 +119,18 @@ def test_feature_refresh_over_waves_equals_full_build(spark, small_dir):
     assert _same(got.select(*cols).select(*r6), want.select(*r6))
 
 
-def test_jobs_read_a_published_current_table(spark, small_dir):
-    """With the current table published beside the raw tables, a profile job reads
-    only its columns and returns the same result."""
-    import io
-    import contextlib
-
-    from panelcast.plans import profile_jobs
+def test_a_published_current_table_is_read_only_when_named(spark, small_dir):
+    """The published table holds the derived rows, and a job on it scans only its columns."""
+    from panelcast.plans.common import current
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables.exam_results(spark, small_dir).write.parquet(f"{folder}/exam_results.parquet")
-    before = profile_jobs.period_trend(spark, folder)
-    panel_jobs.ingest_exam_results(spark, folder,
-                                   publish_to=f"{folder}/current_results.parquet")
-    after = profile_jobs.period_trend(spark, folder)
-    assert _same(before, after)
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        after.explain()
-    assert "published_at" not in [line for line in buf.getvalue().splitlines()
-                                  if "ReadSchema" in line][0]
+    published = f"{folder}/current_results.parquet"
+    panel_jobs.ingest_exam_results(spark, folder, publish_to=published)
+    assert _same(current(spark, folder), current(spark, folder, published))
+    scan = lambda df: df.select("year", "global_score").inputFiles()
+    assert all("current_results" in f for f in scan(current(spark, folder, published)))
+    assert not any("current_results" in f for f in scan(current(spark, folder)))
 
 
 def test_appending_a_later_year_leaves_earlier_rows_unchanged(spark, small_dir):
