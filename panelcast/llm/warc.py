@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 
@@ -88,7 +89,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     first in the table counts as smaller, and rows without a key as largest. `pages` must
     come from storage, so that a row keeps its place when it is read again. Null html is an
     empty payload. Spark's text writer puts the two line breaks behind each record,
-    so the files are plain WARC on any storage, and at most `records_per_file` times
+    so the files are WARC under gzip on any storage, and at most `records_per_file` times
     `segment_bytes` large.
     """
     rows = pages.select(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"),
@@ -108,7 +109,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
                  for r in page_records(*row, date, segment_bytes, chunk_bytes)]]
 
     (map_batches(known, records, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
 
 
 def parse_records(data: bytes) -> list[tuple]:
@@ -168,7 +170,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                            for c in RECORD.split(", ")])
         for batch in batches:
             for data in batch.column(0):
-                rows = parse_records(data.as_py())
+                rows = parse_records(gzip.decompress(data.as_py()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(kinds)], schema=kinds)
 
