@@ -107,3 +107,22 @@ def representative_row(residuals: DataFrame) -> DataFrame:
             .orderBy(F.abs(F.col("prediction") - F.col("median_prediction")), *ENTITY, "year")
             .limit(1)
             .select(*ENTITY, "year", "split", "prediction", "median_prediction"))
+
+
+def attribution_importance(attributions: DataFrame, predictors: list[str]) -> DataFrame:
+    """Predictors ranked by mean absolute attribution, summed over their encoded slots.
+
+    A slot is named `column` or `column=category`. A predictor without slots has importance
+    0; without attributions there are no rows.
+    """
+    slots = attributions.groupBy("slot").agg(F.avg(F.abs("attribution")).alias("mean"))
+    found = (slots.groupBy(F.substring_index("slot", "=", 1).alias("column_name"))
+             .agg(F.sum("mean").alias("importance")))
+    names = attributions.sparkSession.createDataFrame([(p,) for p in predictors], "column_name string")
+    value = F.coalesce("importance", F.lit(0.0))
+    # These windows hold one row per predictor.
+    return (names.join(found, "column_name", "left")
+            .withColumn("explained", F.count("importance").over(Window.partitionBy()))
+            .where(F.col("explained") > 0)
+            .select("column_name", value.alias("importance"),
+                    F.row_number().over(Window.orderBy(value.desc(), "column_name")).alias("rank")))

@@ -80,3 +80,24 @@ def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     associative and idempotent: any cut into batches gives the same table."""
     good, _ = split_valid(batch)
     return keep_latest(stored.select(*EXAM_COLUMNS).unionByName(good.select(*EXAM_COLUMNS)))
+
+
+def score_revisions(good: DataFrame) -> DataFrame:
+    """Per programme and year with a corrected result row: the mean score as first published
+    and as it stands now, their difference, the corrected rows and the latest correction.
+
+    First and current version of a key come from one partial aggregate over three columns.
+    A score that appears or disappears is a correction too.
+    """
+    at = F.unix_micros("published_at")
+    versions = (good.groupBy(*NATURAL_KEY)
+                .agg(F.max(F.struct((-at).alias("at"), "global_score"))["global_score"].alias("first"),
+                     F.max(F.struct("published_at", "global_score")).alias("now"))
+                .select(*NATURAL_KEY, "first", "now.*"))
+    revised = ~F.col("first").eqNullSafe(F.col("global_score"))
+    return (versions.groupBy("institution_id", "programme_id", "year")
+            .agg(F.avg("first").alias("first_score"), F.avg("global_score").alias("score"),
+                 (F.avg("global_score") - F.avg("first")).alias("revision"),
+                 F.count_if(revised).alias("revised_rows"),
+                 F.max(F.when(revised, F.col("published_at"))).alias("revised_at"))
+            .where(F.col("revised_rows") > 0))

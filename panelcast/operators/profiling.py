@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.columns import nan_to_null, normalise_name
+from panelcast.functions.columns import finite_or_null, nan_to_null, normalise_name
 from panelcast.functions.frames import with_scalars
+from panelcast.spec import ENTITY
 
 
 def _missing(df: DataFrame, c: str):
@@ -228,3 +229,57 @@ def top_groups(df: DataFrame, by: str = "institution_id", name_col: str = "insti
     top = g.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       by, "name", "mean", "median", "rows", "total_headcount")
+
+
+def grouped_distribution(df: DataFrame, by: str, y: str, bins: int = 20) -> DataFrame:
+    """Histogram counts and kernel density of `y` per group, on bins that all groups share.
+
+    Missing and infinite values are left out; a null group stays a group. Equal values are
+    counted first, so what meets the bins is one row per group and distinct value.
+    """
+    vals = (df.select(F.col(by).cast("string").alias("group_value"), finite_or_null(y).alias("v"))
+            .where(F.col("v").isNotNull()))
+    ends = vals.agg(F.min("v").alias("least"), F.max("v").alias("greatest"))
+    pad = F.when(F.col("least") == F.col("greatest"), 0.5).otherwise(0.0)
+    ends = ends.select((F.col("least") - pad).alias("lo"), (F.col("greatest") + pad).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    groups = (vals.groupBy("group_value")
+              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
+              .withColumn("h", F.when(F.col("s") > 0, F.col("s") * F.pow(F.col("n"), F.lit(-0.2)))))
+    grid = (with_scalars(groups, ends)
+            .select(F.col("group_value").alias("g"), "n", "h", "lo", "hi",
+                    F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+            .withColumn("lower", F.col("lo") + (F.col("bin") - 1) * width)
+            .withColumn("upper", F.col("lo") + F.col("bin") * width))
+    weights = vals.groupBy("group_value", "v").agg(F.count(F.lit(1)).alias("w"))
+    inside = F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, F.lit(bins)) == F.col("bin")
+    centre = (F.col("lower") + F.col("upper")) / 2
+    kernel = F.exp(-F.pow((centre - F.col("v")) / F.col("h"), 2) / 2)
+    return (grid.join(weights, F.col("g").eqNullSafe(F.col("group_value")))
+            .groupBy("group_value", "bin", "lower", "upper", "n", "h")
+            .agg(F.sum(F.when(inside, F.col("w")).otherwise(0)).alias("count"),
+                 F.sum(F.col("w") * kernel).alias("k"))
+            .select("group_value", "bin", "lower", "upper", "count",
+                    (F.col("k") / F.col("n") / (F.col("h") * math.sqrt(2 * math.pi))).alias("density")))
+
+
+def module_gaps(rows: DataFrame) -> DataFrame:
+    """Each programme's module scores in its latest year against the mean of all programmes
+    with that module in that year; weakness 1 is the module where it lags most.
+
+    Every programme counts once in the mean, whatever its headcount or number of rows.
+    """
+    module = F.upper(F.trim("module_name")).alias("module")
+    scores = (rows.groupBy(*ENTITY, "year", module)
+              .agg(F.avg(nan_to_null("module_score")).alias("module_score")))
+    means = (scores.where(F.col("module_score").isNotNull()).groupBy("year", "module")
+             .agg(F.avg("module_score").alias("cohort_mean"),
+                  F.count(F.lit(1)).alias("entities")))
+    last = F.max("year").over(Window.partitionBy(*ENTITY))
+    weakest = Window.partitionBy(*ENTITY).orderBy(F.round("gap", 9) + F.lit(0.0), "module")
+    return (scores.withColumn("last", last)
+            .where((F.col("year") == F.col("last")) & F.col("module_score").isNotNull())
+            .join(means, ["year", "module"])
+            .withColumn("gap", F.col("module_score") - F.col("cohort_mean"))
+            .select(*ENTITY, "module", "year", "module_score", "cohort_mean", "entities", "gap",
+                    F.row_number().over(weakest).alias("weakness")))

@@ -11,6 +11,7 @@ from panelcast.operators import audits
 from panelcast.operators import bundles as bd
 from panelcast.operators import evaluation as ev
 from panelcast.operators.modeling import with_split
+from panelcast.operators.profiling import grouped_distribution
 from panelcast.plans import panel_jobs
 from panelcast.plans.sql_parts import CHAIN_MODELING, CHAIN_SCORED, split_metrics_sql
 from panelcast.sources import tables
@@ -297,3 +298,26 @@ SELECT 'one_per_row' AS rule, abs((SELECT count(*) FROM scored) - (SELECT count(
   + (SELECT count(*) - count(DISTINCT (institution_id, programme_id, year)) FROM scored) AS violations
 UNION ALL SELECT 'prediction_finite', count(*) FILTER (WHERE prediction IS NULL OR isnan(prediction) OR isinf(prediction)) FROM scored
 UNION ALL SELECT 'error_finite', count(*) FILTER (WHERE residual IS NULL OR isnan(residual) OR isinf(residual)) FROM resid"""
+
+
+def residual_distribution(spark: SparkSession, data_dir: str, bundle_id: str = DEFAULT_BUNDLE,
+                          by: str = "split", bins: int = 20) -> DataFrame:
+    """How the bundle's errors are distributed per split or other group, for a chart."""
+    return grouped_distribution(residual_table(spark, data_dir, bundle_id), by, "residual", bins)
+
+
+RESIDUAL_DISTRIBUTION_SQL = CHAIN_SCORED + """,
+r AS (SELECT split AS g, residual AS v FROM resid WHERE isfinite(residual)),
+ends AS (
+  SELECT min(v) - if(min(v) = max(v), 0.5, 0) AS lo, max(v) + if(min(v) = max(v), 0.5, 0) AS hi
+  FROM r
+),
+grid AS (
+  SELECT g, n, CASE WHEN s > 0 THEN s * pow(n, -0.2) END AS h, bin, lo, (hi - lo) / 20 AS w
+  FROM (SELECT g, count(*) AS n, stddev_samp(v) AS s FROM r GROUP BY g), ends,
+    (SELECT unnest(range(1, 21)) AS bin)
+)
+SELECT grid.g AS group_value, bin, lo + (bin - 1) * w AS lower, lo + bin * w AS upper,
+  count(*) FILTER (WHERE least(floor((v - lo) / w) + 1, 20) = bin) AS count,
+  avg(exp(-pow((lo + (bin - 0.5) * w - v) / h, 2) / 2)) / (h * sqrt(2 * pi())) AS density
+FROM grid JOIN r ON grid.g IS NOT DISTINCT FROM r.g GROUP BY grid.g, bin, lo, w, h"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import models as md
+from panelcast.operators.evaluation import attribution_importance
 from panelcast.operators.modeling import (Preprocessing, fit_design, preprocess_stats_frame,
                                           with_split)
 from panelcast.plans import panel_jobs
@@ -390,6 +391,12 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.mapInPandas(explain, schema)
 
 
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictors ranked by how much they move the forest's predictions."""
+    return attribution_importance(tree_shap(spark, data_dir),
+                                  [*NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS])
+
+
 # ------------------------------------------------------------------ input drift
 
 

@@ -18,7 +18,7 @@ from panelcast.plans import common
 from panelcast.plans.sql_parts import (CHAIN_ALL, CHAIN_COHORT, CHAIN_MODELING,
                                        CURRENT_RESULTS_CTE, panel_cte, with_ctes)
 from panelcast.session import work_path
-from panelcast.sources import tables
+from panelcast.sources import published_csv, tables
 from panelcast.sources.schemas import EXAM_COLUMNS, EXAM_RESULTS
 from panelcast.spec import DEFAULT_SPEC, ENTITY
 
@@ -33,13 +33,33 @@ def ingest_exam_results(spark: SparkSession, data_dir: str,
     With `publish_to` (e.g. `<data_dir>/current_results.parquet`, a path that must not
     exist yet) the current table is written there, and later jobs reading that data
     folder use it instead of recomputing the current rows."""
-    raw = tables.exam_results(spark, data_dir)
-    good, bad = ing.split_valid(raw)
     base = work_path(spark, "current_results", data_dir, fresh=True)
-    (bad.write.mode("overwrite").parquet(f"{base}/quarantine"))
-    target = publish_to or f"{base}/current"
+    good, bad = ing.split_valid(tables.exam_results(spark, data_dir))
+    bad.write.parquet(f"{base}/quarantine")
+    return _publish(good, publish_to or f"{base}/current")
+
+
+def _publish(good: DataFrame, target: str) -> DataFrame:
+    """Write the current rows by year and continue from the written table."""
     (ing.keep_latest(good).write.mode("errorifexists").partitionBy("year").parquet(target))
-    return spark.read.schema(EXAM_RESULTS).parquet(target).select(*EXAM_COLUMNS)
+    return (good.sparkSession.read.schema(EXAM_RESULTS).parquet(target).select(*EXAM_COLUMNS))
+
+
+def ingest_results_csv(spark: SparkSession, paths: list[str],
+                       publish_to: str | None = None) -> DataFrame:
+    """Load raw results from the first of `paths` that exists, a CSV file or a folder of them.
+
+    The result is that of `ingest_exam_results` over the same rows. Lines that do not parse
+    go to quarantine with the reason `malformed_line` and their text, and stop nothing.
+    """
+    source = published_csv.first_existing(spark, paths)
+    base = work_path(spark, "current_results", source, fresh=True)
+    lines = published_csv.read_published_csv(spark, source, EXAM_RESULTS)
+    parsed = F.col(published_csv.BAD_LINE).isNull()
+    good, bad = ing.split_valid(lines.where(parsed))
+    malformed = lines.where(~parsed).withColumn("reasons", F.array(F.lit("malformed_line")))
+    bad.unionByName(malformed).write.parquet(f"{base}/quarantine")
+    return _publish(good, publish_to or f"{base}/current")
 
 
 INGEST_EXAM_RESULTS_SQL = with_ctes(CURRENT_RESULTS_CTE) + " SELECT * FROM cur"
@@ -64,6 +84,30 @@ def incremental_results_upsert(spark: SparkSession, data_dir: str,
 INCREMENTAL_RESULTS_UPSERT_SQL = INGEST_EXAM_RESULTS_SQL
 
 
+def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programme-years whose score was changed by later corrections, and by how much."""
+    good, _ = ing.split_valid(tables.exam_results(spark, data_dir))
+    return ing.score_revisions(good)
+
+
+SCORE_REVISIONS_SQL = with_ctes(CURRENT_RESULTS_CTE) + """,
+firsts AS (
+  SELECT year, institution_id, programme_id, module_name, global_score AS first_value
+  FROM good QUALIFY row_number() OVER (
+    PARTITION BY year, institution_id, programme_id, module_name
+    ORDER BY published_at, global_score DESC NULLS LAST) = 1
+),
+versions AS (
+  SELECT *, first_value IS DISTINCT FROM global_score AS revised
+  FROM cur JOIN firsts USING (year, institution_id, programme_id, module_name)
+)
+SELECT institution_id, programme_id, year, avg(first_value) AS first_score,
+  avg(global_score) AS score, avg(global_score) - avg(first_value) AS revision,
+  count(*) FILTER (WHERE revised) AS revised_rows,
+  max(published_at) FILTER (WHERE revised) AS revised_at
+FROM versions GROUP BY ALL HAVING count(*) FILTER (WHERE revised) > 0"""
+
+
 def cohort_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medical cohort: field equals MEDICINA and programme name contains it, case-blind,
     without trimming."""

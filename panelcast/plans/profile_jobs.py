@@ -251,3 +251,29 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
     return q.select("year", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                     F.col("q")[2].alias("q75"))
+
+
+def module_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test modules in which each medical programme lags behind or leads the others."""
+    return pf.module_gaps(common.cohort_rows(spark, data_dir))
+
+
+MODULE_GAPS_SQL = with_ctes(CURRENT_RESULTS_CTE) + """,
+scores AS (
+  SELECT institution_id, programme_id, year, upper(trim(module_name)) AS module,
+    avg(module_score) FILTER (WHERE NOT isnan(module_score)) AS module_score
+  FROM cohort GROUP BY ALL
+),
+gaps AS (
+  SELECT s.*, m.cohort_mean, m.entities, s.module_score - m.cohort_mean AS gap
+  FROM scores s
+  JOIN (SELECT institution_id, programme_id, max(year) AS year FROM cohort GROUP BY ALL) l
+    USING (institution_id, programme_id, year)
+  JOIN (SELECT year, module, avg(module_score) AS cohort_mean, count(module_score) AS entities
+        FROM scores GROUP BY ALL) m USING (year, module)
+  WHERE s.module_score IS NOT NULL
+)
+SELECT institution_id, programme_id, module, year, module_score, cohort_mean, entities, gap,
+  row_number() OVER (PARTITION BY institution_id, programme_id
+                     ORDER BY round(gap, 9), module) AS weakness
+FROM gaps"""
