@@ -94,16 +94,15 @@ def materiality(runs: DataFrame, min_gain: float = 0.05) -> DataFrame:
     A champion that is not among the run's entries has no metrics to beat: its gain is null
     and too small.
     """
-    checks = winner_check(runs).select("run_id", "best_model")
-    ents = runs.select("run_id", "winner", _entries(runs).alias("es"))
-    j = ents.join(checks, "run_id").where(F.col("winner").isNotNull()
-                                          & F.col("best_model").isNotNull())
+    ents = runs.where(F.col("winner").isNotNull()).select("run_id", "winner",
+                                                          _entries(runs).alias("es"))
     champ = F.try_element_at(F.filter("es", lambda s: s["model"] == F.col("winner")), F.lit(1))
     chall = F.try_element_at(F.array_sort(F.filter("es", lambda s: s["vmae"].isNotNull())), F.lit(1))
-    x = j.select("run_id", F.col("winner").alias("champion"),
-                 F.col("best_model").alias("challenger"),
-                 (champ["vmae"] - chall["vmae"]).alias("gain"),
-                 champ["tmae"].alias("ct"), chall["tmae"].alias("ht"))
+    x = ents.select("run_id", F.col("winner").alias("champion"),
+                    chall["model"].alias("challenger"),
+                    (champ["vmae"] - chall["vmae"]).alias("gain"),
+                    champ["tmae"].alias("ct"), chall["tmae"].alias("ht")).where(
+                        F.col("challenger").isNotNull())
     same = F.col("challenger") == F.col("champion")
     small = ~F.coalesce(F.col("gain") >= min_gain, F.lit(False))
     missing = F.col("ct").isNull() | F.col("ht").isNull()
