@@ -7,6 +7,7 @@ import codecs
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -197,18 +198,20 @@ def decode_stream(ids: Iterable[int], tokens: list[bytes], at_once: int = 1 << 1
     yield utf8_state.decode(b"", final=True)
 
 
-_loaded: dict[str, tuple[Encoder, list[bytes]]] = {}
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder per worker process and file."""
+    return Encoder(read_ranks(path))
 
 
-def _vocabulary(path: str) -> tuple[Encoder, list[bytes]]:
-    """One encoder and token table per worker process and file."""
-    if path not in _loaded:
-        ranks = read_ranks(path)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        _loaded[path] = Encoder(ranks), tokens
-    return _loaded[path]
+@cache
+def _token_table(path: str) -> list[bytes]:
+    """The bytes of each token id, one table per worker process and file."""
+    ranks = read_ranks(path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -232,7 +235,7 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     return map_batches(
         docs.select(key, utf8(text).alias("body")),
-        lambda b: [b.column(0), _id_lists([*map(_vocabulary(path)[0].encode,
+        lambda b: [b.column(0), _id_lists([*map(_encoder(path).encode,
                                                 texts_of(b.column(1)))])],
         f"`{key}` {kind}, token_ids array<int>")
 
@@ -247,7 +250,7 @@ def decode_ids(rows: DataFrame, key: str = "doc_id", ids: str = "token_ids",
     kind = rows.schema[key].dataType.simpleString()
 
     def decode(batch):
-        tokens = _vocabulary(path)[1]
+        tokens = _token_table(path)
         return [batch.column(0), batch.column(1),
                 ["".join(decode_stream((v.values.to_numpy().tolist() if v.is_valid else ()), tokens))
                  for v in batch.column(1)]]
