@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import struct
+import unicodedata
 import zlib
+from array import array
 from itertools import repeat
 
 import numpy as np
@@ -38,13 +41,14 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        levels = max(1, int(ids.max(initial=0)).bit_length())
+        highest = int(ids.max(initial=0))
+        levels, ids = max(1, highest.bit_length()), ids.astype(np.min_scalar_type(highest))
         planes, padding = [], -len(ids) % (64 * BLOCK_WORDS)
         for level in range(levels - 1, -1, -1):
-            bits = (ids >> level & 1).astype(bool)
+            bits = (ids & (1 << level)).astype(bool)
             packed = np.packbits(np.pad(bits, (0, padding)), bitorder="little")
             planes.append(packed.view(np.uint64))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
         return cls(len(ids), planes)
 
     def _bits(self, plane: int) -> np.ndarray:
@@ -142,6 +146,19 @@ def unpack(data: bytes) -> tuple[WaveletMatrix, list, list[int]]:
     return WaveletMatrix(header["length"], planes, ones), *json.loads(parts[0])
 
 
+class ByteLetters(dict):
+    """How the tokenizer spells a letter's UTF-8 bytes, by code point, for str.translate."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        spelt = self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))
+        self[code] = "".join(piece for piece, _ in spelt)
+        return self[code]
+
+
 class WordEncoder:
     """Ids by a tokenizer that ignores case and takes blank-separated words one by one."""
 
@@ -151,28 +168,32 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge, self.letters = self.tokenizer.model.tokenize, ByteLetters(self.tokenizer)
+        self.signs = {sign: self._whole(sign) for sign in string.punctuation} | {"": b""}
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed ids per text. New words are encoded together, each once; those not met for
-        a while are forgotten."""
+        """Packed ids per text. Each new word is encoded once; those not met for a while are
+        forgotten."""
         split = [text.lower().split() for text in texts]
         if len(self.words) > MAX_WORDS:
             self.words, self.older = {}, self.words
-        missing = set().union(*split).difference(self.words)
-        self.words.update((w, self.older[w]) for w in missing & self.older.keys())
-        self._learn([*missing.difference(self.older)])
+        for word in set().union(*split).difference(self.words):
+            self.words[word] = self.older.get(word) or self._word(word.decode())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words as one text, and cut its ids where each word begins."""
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        cuts = np.searchsorted([begin for begin, _ in found.offsets], starts)
-        ids = np.array(found.ids, "<u4")
-        self.words.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, cuts, cuts[1:]))
+    def _word(self, word: str) -> bytes:
+        """Lower-case letters with at most one sign after them are already normal and split,
+        so they go straight to the tokenizer's merges; other words take all its steps."""
+        body, sign = (word[:-1], word[-1]) if word[-1] in self.signs else (word, "")
+        if not (body.isalpha() and body.islower() and unicodedata.is_normalized("NFC", body)):
+            return self._whole(word)
+        spelt = body if body.isascii() else body.translate(self.letters)
+        return array("I", [token.id for token in self.merge(spelt)]).tobytes() + self.signs[sign]
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _encoder(path: str) -> WordEncoder:
