@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import materialise, texts_of, utf8
+from panelcast.llm.batches import RecentEntries, materialise, texts_of, utf8
 
 MAGIC = b"WVMX"
 BLOCK_WORDS = 8
 MAX_WORDS = 250_000
-TEXTS_AT_ONCE = 200
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -170,27 +169,24 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.merge, self.letters = self.tokenizer.model.tokenize, ByteLetters(self.tokenizer)
         self.signs = {sign: self._whole(sign) for sign in string.punctuation} | {"": b""}
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed ids per text. Each new word is encoded once; those not met for a while are
-        forgotten."""
-        split = [text.lower().split() for text in texts]
-        if len(self.words) > MAX_WORDS:
-            self.words, self.older = {}, self.words
-        for word in set().union(*split).difference(self.words):
-            self.words[word] = self.older.get(word) or self._word(word.decode())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _word(self, word: str) -> bytes:
+        self.words = RecentEntries(MAX_WORDS, self._word)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text, four bytes each; words met recently are remembered."""
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
+
+    def _word(self, data: bytes) -> bytes:
         """Lower-case letters with at most one sign after them are already normal and split,
         so they go straight to the tokenizer's merges; other words take all its steps."""
+        word = data.decode()
         body, sign = (word[:-1], word[-1]) if word[-1] in self.signs else (word, "")
-        if not (body.isalpha() and body.islower() and unicodedata.is_normalized("NFC", body)):
+        if not (body.isalpha() and body.islower()):
             return self._whole(word)
-        spelt = body if body.isascii() else body.translate(self.letters)
-        return array("I", [token.id for token in self.merge(spelt)]).tobytes() + self.signs[sign]
+        if not body.isascii():
+            if not unicodedata.is_normalized("NFC", body):
+                return self._whole(word)
+            body = body.translate(self.letters)
+        return array("I", [token.id for token in self.merge(body)]).tobytes() + self.signs[sign]
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -224,16 +220,13 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["value"])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(i, TEXTS_AT_ONCE)
-                texts = _encoder(tokenizer).encode([*texts_of(some.column(1))])
-                for k, ids in zip(some.column(0).to_pylist(), texts):
-                    keys.append(k)
-                    parts.append(ids + end)
-                    total += len(parts[-1]) // 4
-                    if total >= ids_per_shard:
-                        yield close()
-                        keys, parts, total = [], [], 0
+            for k, body in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
+                keys.append(k)
+                parts.append(_encoder(tokenizer).encode(body) + end)
+                total += len(parts[-1]) // 4
+                if total >= ids_per_shard:
+                    yield close()
+                    keys, parts, total = [], [], 0
         if keys:
             yield close()
 
