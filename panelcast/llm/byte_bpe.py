@@ -240,6 +240,11 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
         f"`{key}` {kind}, token_ids array<int>")
 
 
+def _decoded(ids: pa.Array, tokens: list[bytes]) -> list[str]:
+    return ["".join(decode_stream(v.values.to_numpy().tolist() if v.is_valid else (), tokens))
+            for v in ids]
+
+
 def decode_ids(rows: DataFrame, key: str = "doc_id", ids: str = "token_ids",
                vocabulary: str | None = None) -> DataFrame:
     """(key, ids, text): the text that each id list stands for; null ids give empty text.
@@ -248,12 +253,24 @@ def decode_ids(rows: DataFrame, key: str = "doc_id", ids: str = "token_ids",
     """
     path = vocabulary or vocabulary_path()
     kind = rows.schema[key].dataType.simpleString()
+    return map_batches(
+        rows.select(key, F.col(ids).alias("token_ids")),
+        lambda b: [b.column(0), b.column(1), _decoded(b.column(1), _token_table(path))],
+        f"`{key}` {kind}, token_ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                      vocabulary: str | None = None) -> DataFrame:
+    """(key, token_ids, text): what `decode_ids` gives for the rows of `encode_texts`.
+
+    Both steps share one Python worker, which halves the workers that an executor holds.
+    """
+    path = vocabulary or vocabulary_path()
+    kind = docs.schema[key].dataType.simpleString()
 
-    def decode(batch):
-        tokens = _token_table(path)
-        return [batch.column(0), batch.column(1),
-                ["".join(decode_stream((v.values.to_numpy().tolist() if v.is_valid else ()), tokens))
-                 for v in batch.column(1)]]
+    def both(batch):
+        ids = _id_lists([*map(_encoder(path).encode, texts_of(batch.column(1)))])
+        return [batch.column(0), ids, _decoded(ids, _token_table(path))]
 
-    return map_batches(rows.select(key, F.col(ids).alias("token_ids")), decode,
+    return map_batches(docs.select(key, utf8(text).alias("body")), both,
                        f"`{key}` {kind}, token_ids array<int>, text string")

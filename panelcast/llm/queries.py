@@ -82,7 +82,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_digests(docs: DataFrame) -> DataFrame:
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs))
+    decoded = byte_bpe.encode_and_decode(docs)
     return decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -145,4 +145,4 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: byte-level token ids of the documents, and the text they decode to."""
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs))
+    return byte_bpe.encode_and_decode(docs)

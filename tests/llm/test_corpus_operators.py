@@ -157,6 +157,7 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
                                 special_tokens={})
     texts = ["Unbelievably, they're 100% naïve 🙂 日本語", "a" * 3000, "  \n\t x", None, "", "<|endoftext|>"]
     rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs(spark, texts))).collect()
+    assert sorted(rows) == sorted(byte_bpe.encode_and_decode(docs(spark, texts)).collect())
     for r in rows:
         assert r.token_ids == library.encode_ordinary(texts[r.doc_id] or "")
         assert r.text == (texts[r.doc_id] or "")
