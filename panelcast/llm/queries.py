@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats on a large share of its pages."""
+    """Documents without the lines that their source repeats on many of its pages."""
     return line_dedup.drop_boilerplate(table(spark, data_dir, "documents"))
 
 

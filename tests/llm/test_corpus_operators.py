@@ -107,6 +107,12 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert rows[25].text == "copied page\nits end" and rows[35].text is None and rows[36].text == "menu"
 
 
+def test_header_of_one_section_is_boilerplate(spark):
+    texts = [("section header\n" if i % 33 == 0 else "") + f"own text {i}\nits end {i}" for i in range(330)]
+    rows = line_dedup.drop_boilerplate(docs(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {i: f"own text {i}\nits end {i}" for i in range(330)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
