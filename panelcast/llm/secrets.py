@@ -21,7 +21,9 @@ TOKEN = (r"[A-Za-z0-9+/_=-]+", r"^.{20}")
 ANY = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}"""
        r"""|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}""")
 HEX = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE32 = "abcdefghijklmnopqrstuvwxyz234567"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
+BASE62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
 
 
@@ -51,18 +53,20 @@ def _upper_tail(z: Column) -> Column:
 def randomness(tokens: DataFrame) -> DataFrame:
     """Add `p_value` to tokens: how well `found` fits independent, uniform characters.
 
-    The encoding is the smallest of hexadecimal, base32 and base64 whose alphabet holds the
-    token. Three tests run on the characters' places in it: chi-squared for equal use of the
+    The encoding is the smallest of hexadecimal, base32, base36, base62 and base64 whose
+    alphabet holds the token; the first three come in either case, but not mixed. Three tests run on the characters' places in it: chi-squared for equal use of the
     alphabet, the number of runs above and below its middle, and the correlation of
     neighbours. The p-value is three times the smallest, one at most.
     """
     body = F.regexp_replace("found", "=+$", "")
     upper, lower = F.upper("found") == F.col("found"), F.lower("found") == F.col("found")
-    bare = F.regexp_replace("found", "=+$", "")
-    alphabet = (F.when((upper | lower) & bare.rlike("^[0-9A-Fa-f]+$"), F.lit(HEX))
-                .when(bare.rlike("^[A-Z2-7]+$"), F.lit(BASE32)).otherwise(F.lit(BASE64)))
+    one_case = upper | lower
+    alphabet = (F.when(one_case & body.rlike("^[0-9A-Fa-f]+$"), F.lit(HEX))
+                .when(one_case & body.rlike("^[A-Za-z2-7]+$"), F.lit(BASE32))
+                .when(one_case & body.rlike("^[0-9A-Za-z]+$"), F.lit(BASE36))
+                .when(body.rlike("^[0-9A-Za-z]+$"), F.lit(BASE62)).otherwise(F.lit(BASE64)))
     t = tokens.withColumn("alphabet", alphabet).withColumn(
-        "chars", F.when(F.col("alphabet") == HEX, F.lower(body)).otherwise(body)).withColumn(
+        "chars", F.when(F.length("alphabet") <= 36, F.lower(body)).otherwise(body)).withColumn(
         "n", F.length("chars").cast("double")).withColumn(
         "size", F.when(F.length("alphabet") > 64, 64).otherwise(F.length("alphabet")).cast("double"))
     t = t.withColumn("at", F.expr("transform(split(chars, ''), c -> cast(instr(alphabet, c) - 1 as double))"))

@@ -1,6 +1,7 @@
 """Corpus operators against plain restatements, on small tables with odd rows."""
 
 import os
+import string
 import zlib
 
 import numpy as np
@@ -62,6 +63,23 @@ def test_secrets_known_shapes_and_random_strings(spark):
     assert rows[2] == [("access", 0, 20)] and rows[3] == [("hex", 0, 26)]
 
 
+def test_random_keys_of_every_encoding_are_found(spark):
+    # Made-up keys for the test, among as many made-up names that are no secrets.
+    low, up, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"hex": digits + "abcdef", "base32": up + "234567", "small base32": low + "234567",
+                 "base36": low + digits, "capital base36": up + digits, "base62": low + up + digits,
+                 "base64": low + up + digits + "+/"}
+    rng = np.random.default_rng(6)
+    keys = [(name, n, "".join(rng.choice(list(letters), n)))
+            for name, letters in alphabets.items() for n in (20, 32, 40, 64) for _ in range(200)]
+    names = [("name", 0, "_".join(rng.choice(["user", "table", "index", "backup", "report"], 6)) + f"_{i}")
+             for i in range(len(keys))]
+    found = secrets.random_tokens(spark.createDataFrame(keys + names, "name string, length int, found string"))
+    counts = {(r.name, r.length): r["count"] for r in found.groupBy("name", "length").count().collect()}
+    assert counts.pop(("name", 0), 0) < 0.01 * len(names)
+    assert len(counts) == 4 * len(alphabets) and min(counts.values()) >= 0.85 * 200
+
+
 def test_language_of_held_out_texts(spark):
     words = {"xx": ["kala", "maki", "lako"], "yy": ["strund", "brond", "dostr"]}
     rng = np.random.default_rng(1)
