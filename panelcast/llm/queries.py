@@ -105,9 +105,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.size("hit_words") > 0).alias("contaminated"))
 
 
-def _quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def _quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str,
+                    key: str = "doc_id") -> DataFrame:
     model = quality.train(docs, table(spark, data_dir, "labels"), fold(5) != 0)
-    return quality.score_texts(docs, model)
+    return quality.score_texts(docs, model, key)
+
+
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add `row_key`, which tells rows apart by id and text where ids are null or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +124,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: documents that the quality classifier accepts."""
-    rejected = (_quality_scores(spark, docs, data_dir).filter(F.col("score") < QUALITY_THRESHOLD)
-                .select(F.col("doc_id").alias("rejected")))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
+    """Stage: documents that the quality classifier accepts, each row judged by its own text."""
+    keyed = _with_row_key(docs)
+    rejected = (_quality_scores(spark, keyed, data_dir, "row_key")
+                .filter(F.col("score") < QUALITY_THRESHOLD).select("row_key"))
+    return keyed.join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -131,11 +138,19 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=WORDS_PER_SHINGLE,
+    """Stage: the document with the smallest id of each group of near-duplicates.
+
+    A document without an id stays only if no other of its group has one. Rows that share
+    an id but differ in text are documents of their own.
+    """
+    keyed = _with_row_key(docs)
+    groups = simhash.near_duplicates(keyed, "row_key", words_per_shingle=WORDS_PER_SHINGLE,
                                      max_bits=MAX_FINGERPRINT_BITS)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id",
-                     "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (keyed.select("row_key", "doc_id").join(groups.distinct(), "row_key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
+    return (keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
+            .select(docs.columns))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

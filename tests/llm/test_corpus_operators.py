@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import (byte_bpe, components, decontaminate, embeddings, language, line_dedup,
-                           quality, secrets, simhash, token_store, warc)
+                           quality, queries, secrets, simhash, token_store, warc)
 
 DOC = "doc_id long, text string, source string, component_id long"
 
@@ -219,3 +219,24 @@ def test_quality_is_learnt_from_positives_and_unlabelled(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 602
     empty = quality.train(table, labels.limit(0), F.lit(True))
     assert quality.score_texts(table, empty).first().score == pytest.approx(0.5)
+
+
+def test_stages_judge_rows_without_or_with_repeated_ids_by_their_text(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    good = lambda: " ".join(rng.choice(["river", "stone", "green", "walks"], 30)) + "."
+    bad = lambda: "#$ ".join(rng.choice(["BUY", "NOW", "WIN"], 30))
+    rows = [(i, bad() if i % 5 == 0 else good()) for i in range(400)]
+    odd = [(None, good()), (None, bad()), (500, good()), (500, bad())]
+    spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(200)], "doc_id long, quality int"
+                          ).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = queries.keep_good_text(spark, spark.createDataFrame(rows + odd, "doc_id long, text string"),
+                                  str(tmp_path)).collect()
+    assert [r.text for r in kept if r.doc_id is None] == [odd[0][1]]
+    assert [r.text for r in kept if r.doc_id == 500] == [odd[2][1]]
+
+    rows = [(3, "one two three four"), (2, "one two three four"), (None, "one two three four"),
+            (None, "a text of its own"), (None, "a text of its own"), (7, "first of two"), (7, "second one here"),
+            (7, "second one here")]
+    kept = queries.keep_one_of_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[1], rows[3], rows[5], rows[6]}, key=str)
