@@ -11,12 +11,13 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                      max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
+                      max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """(host, line_key, pages, host_pages) of the lines on more than `max_ratio` of a
     host's pages, and on `min_pages` pages at least.
 
     A header or footer often stands in one section of a site only, so a small share is
-    enough. Without any share, a few near copies of a long page would lose their text.
+    enough. Without any share, a few near copies of a long page would lose their text. What
+    two pages share may be a menu or the text of a page and its near copy, so it stays.
     Pages are counted by content: exact copies of a page count once, so copying a page
     does not turn its own lines into boilerplate. Lines are compared without surrounding
     blanks; blank lines never count. Pages without a host form one host of their own.
@@ -37,7 +38,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
 
 def drop_boilerplate(docs: DataFrame, key: str = "doc_id", host: str = "source",
                      text: str = "text", max_ratio: float = 0.01,
-                     min_pages: int = 5) -> DataFrame:
+                     min_pages: int = 3) -> DataFrame:
     """`docs` with boilerplate lines removed from `text`, plus `dropped_lines`.
 
     Every row stays: a null text stays null, and a text of boilerplate only becomes empty.

@@ -131,6 +131,13 @@ def test_header_of_one_section_is_boilerplate(spark):
     assert {r.doc_id: r.text for r in rows} == {i: f"own text {i}\nits end {i}" for i in range(330)}
 
 
+def test_menu_of_a_small_site_is_boilerplate(spark):
+    texts = [f"menu\nown text {i}" for i in range(9)]
+    sites = {i: "three" if i < 3 else "four" if i < 7 else "two" for i in range(9)}
+    rows = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs(spark, texts, sites)).collect()}
+    assert rows == {i: f"own text {i}" if i < 7 else texts[i] for i in range(9)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
