@@ -5,10 +5,11 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,16 @@ from panelcast.llm.batches import RecentEntries, map_batches, texts_of, utf8
 
 # The published split pattern of the 50k byte-level vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# In texts of ASCII and Latin letters only, the standard module finds the same pieces faster.
+LATIN_ONLY = re.compile("[\x00-\x7f\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*").fullmatch
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN_PATTERN = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{LATIN}0-9]").replace(
+    r"\p{L}", f"[{LATIN}]").replace(r"\p{N}", "[0-9]")
+BLANK_AFTER_SIGN = re.compile(r"\S(?=[ \t\n])").search
+LETTERS_AT_ONCE = 1 << 21
 NEVER = 1 << 60
 MAX_STATES = 200_000
-MAX_PIECES = 150_000
+MAX_PIECES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -168,13 +176,36 @@ class Transducer:
         return self.spines[rank]
 
 
+@cache
+def _splitters() -> tuple[Callable[[str], list[str]], Callable[[str], list[str]]]:
+    import regex
+
+    return re.compile(LATIN_PATTERN, re.ASCII).findall, regex.compile(SPLIT_PATTERN).findall
+
+
+def split_pieces(text: str) -> Iterable[str]:
+    """The pieces of a text that are encoded separately.
+
+    A long text is split block by block; no piece reaches over a blank that follows a letter
+    or sign.
+    """
+    latin, other = _splitters()
+    split = latin if LATIN_ONLY(text) else other
+    return split(text) if len(text) <= LETTERS_AT_ONCE else chain.from_iterable(map(split, _blocks(text)))
+
+
+def _blocks(text: str) -> Iterator[str]:
+    start = 0
+    while cut := BLANK_AFTER_SIGN(text, start + LETTERS_AT_ONCE):
+        yield text[start:cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 class Encoder:
     """Texts to packed ids; the pieces met recently are remembered."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        import regex
-
-        self.split = regex.compile(pattern).findall
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.transducer = ranks, Transducer(ranks)
         self.pieces = RecentEntries(MAX_PIECES, self._piece)
 
@@ -185,7 +216,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text, four bytes each."""
-        return b"".join(map(self.pieces.__getitem__, self.split(text.decode())))
+        return b"".join(map(self.pieces.__getitem__, split_pieces(text.decode())))
 
 
 def decode_stream(ids: Iterable[int], tokens: list[bytes], at_once: int = 1 << 16) -> Iterator[str]:
@@ -219,7 +250,8 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _id_lists(packed: list[bytes]) -> pa.Array:
+def id_lists(packed: list[bytes]) -> pa.Array:
+    """Packed ids as an array of lists."""
     sizes = np.array([0] + [len(p) // 4 for p in packed], np.int64).cumsum()
     return pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)),
                                     pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -235,12 +267,13 @@ def encode_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     return map_batches(
         docs.select(key, utf8(text).alias("body")),
-        lambda b: [b.column(0), _id_lists([*map(_encoder(path).encode,
+        lambda b: [b.column(0), id_lists([*map(_encoder(path).encode,
                                                 texts_of(b.column(1)))])],
         f"`{key}` {kind}, token_ids array<int>")
 
 
-def _decoded(ids: pa.Array, tokens: list[bytes]) -> list[str]:
+def decode_lists(ids: pa.Array, tokens: list[bytes]) -> list[str]:
+    """The text of every list of ids; null gives empty text."""
     return ["".join(decode_stream(v.values.to_numpy().tolist() if v.is_valid else (), tokens))
             for v in ids]
 
@@ -255,7 +288,7 @@ def decode_ids(rows: DataFrame, key: str = "doc_id", ids: str = "token_ids",
     kind = rows.schema[key].dataType.simpleString()
     return map_batches(
         rows.select(key, F.col(ids).alias("token_ids")),
-        lambda b: [b.column(0), b.column(1), _decoded(b.column(1), _token_table(path))],
+        lambda b: [b.column(0), b.column(1), decode_lists(b.column(1), _token_table(path))],
         f"`{key}` {kind}, token_ids array<int>, text string")
 
 
@@ -269,8 +302,8 @@ def encode_and_decode(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
 
     def both(batch):
-        ids = _id_lists([*map(_encoder(path).encode, texts_of(batch.column(1)))])
-        return [batch.column(0), ids, _decoded(ids, _token_table(path))]
+        ids = id_lists([*map(_encoder(path).encode, texts_of(batch.column(1)))])
+        return [batch.column(0), ids, decode_lists(ids, _token_table(path))]
 
     return map_batches(docs.select(key, utf8(text).alias("body")), both,
                        f"`{key}` {kind}, token_ids array<int>, text string")

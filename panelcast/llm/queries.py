@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (byte_bpe, decontaminate, embeddings, language, line_dedup, quality,
-                           secrets, simhash, token_store, warc)
+from panelcast.llm import (byte_bpe, decontaminate, divergence, embeddings, language, line_dedup,
+                           pair_bpe, prefix_trie, quality, secrets, simhash, token_store, warc)
 from panelcast.session import work_path
 
 QUALITY_THRESHOLD = 0.3
@@ -94,6 +94,25 @@ def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _token_digests(table(spark, data_dir, "documents"))
 
 
+def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents encoded by a byte-level tokenizer file and decoded again, as digests of both."""
+    decoded = pair_bpe.encode_and_decode(table(spark, data_dir, "documents"))
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from its language's other sources, and which words."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def shared_conversation_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations' turns, with what storing each beginning once saves."""
+    return prefix_trie.prefix_trie(table(spark, data_dir, "conversations"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in benchmark items, and in which ones."""
     found = decontaminate.find_overlaps(table(spark, data_dir, "documents"),

@@ -13,6 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from panelcast.llm.batches import RecentEntries, materialise, texts_of, utf8
 
 MAGIC = b"WVMX"
 BLOCK_WORDS = 8
-MAX_WORDS = 250_000
+MAX_WORDS = 300_000
+SIGNS = string.punctuation.encode()
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -41,13 +43,14 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         highest = int(ids.max(initial=0))
-        levels, ids = max(1, highest.bit_length()), ids.astype(np.min_scalar_type(highest))
+        levels, rest = max(1, highest.bit_length()), pa.array(ids.astype(np.min_scalar_type(highest)))
         planes, padding = [], -len(ids) % (64 * BLOCK_WORDS)
         for level in range(levels - 1, -1, -1):
-            bits = (ids & (1 << level)).astype(bool)
+            bits = (rest.to_numpy() & (1 << level)).astype(bool)
             packed = np.packbits(np.pad(bits, (0, padding)), bitorder="little")
             planes.append(packed.view(np.uint64))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ones = pa.Array.from_buffers(pa.bool_(), len(ids), [None, pa.py_buffer(packed)])
+            rest = pa.concat_arrays([pc.filter(rest, pc.invert(ones)), pc.filter(rest, ones)])
         return cls(len(ids), planes)
 
     def _bits(self, plane: int) -> np.ndarray:
@@ -125,8 +128,9 @@ def pack(matrix: WaveletMatrix, keys: list, sizes: list[int]) -> bytes:
     parts = [json.dumps([keys, sizes]).encode()]
     for plane, ones in zip(matrix.planes, matrix.ones):
         parts += [plane.astype("<u8").tobytes(), ones.astype("<u4").tobytes()]
-    packed = [zlib.compress(p, 1) for p in parts]
-    header = json.dumps({"length": matrix.length, "parts": [len(p) for p in packed]}).encode()
+    packed = [pa.compress(p, codec="zstd", asbytes=True) for p in parts]
+    header = json.dumps({"length": matrix.length,
+                         "parts": [[len(p), len(raw)] for p, raw in zip(packed, parts)]}).encode()
     return b"".join([MAGIC, struct.pack("<I", len(header)), header, *packed])
 
 
@@ -137,8 +141,8 @@ def unpack(data: bytes) -> tuple[WaveletMatrix, list, list[int]]:
     at = 8 + struct.unpack("<I", data[4:8])[0]
     header = json.loads(data[8:at])
     parts = []
-    for size in header["parts"]:
-        parts.append(zlib.decompress(data[at:at + size]))
+    for size, whole in header["parts"]:
+        parts.append(pa.decompress(data[at:at + size], whole, codec="zstd", asbytes=True))
         at += size
     planes = [np.frombuffer(p, "<u8") for p in parts[1::2]]
     ones = [np.frombuffer(p, "<u4").astype(np.int64) for p in parts[2::2]]
@@ -168,7 +172,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.merge, self.letters = self.tokenizer.model.tokenize, ByteLetters(self.tokenizer)
-        self.signs = {sign: self._whole(sign) for sign in string.punctuation} | {"": b""}
         self.words = RecentEntries(MAX_WORDS, self._word)
 
     def encode(self, text: bytes) -> bytes:
@@ -176,17 +179,20 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.lower().split()))
 
     def _word(self, data: bytes) -> bytes:
-        """Lower-case letters with at most one sign after them are already normal and split,
-        so they go straight to the tokenizer's merges; other words take all its steps."""
+        """Signs after a letter are split off by the tokenizer, so they are looked up apart.
+        Lower-case letters are already normal and go straight to the merges; other words take
+        all steps."""
+        body = data.rstrip(SIGNS)
+        if len(body) < len(data) and body.decode()[-1:].isalpha():
+            return self.words[body] + self.words[data[len(body):]]
         word = data.decode()
-        body, sign = (word[:-1], word[-1]) if word[-1] in self.signs else (word, "")
-        if not (body.isalpha() and body.islower()):
+        if not (word.isalpha() and word.islower()):
             return self._whole(word)
-        if not body.isascii():
-            if not unicodedata.is_normalized("NFC", body):
+        if not word.isascii():
+            if not unicodedata.is_normalized("NFC", word):
                 return self._whole(word)
-            body = body.translate(self.letters)
-        return array("I", [token.id for token in self.merge(body)]).tobytes() + self.signs[sign]
+            word = word.translate(self.letters)
+        return array("I", [token.id for token in self.merge(word)]).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

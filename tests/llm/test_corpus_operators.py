@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import (byte_bpe, components, decontaminate, embeddings, language, line_dedup,
-                           quality, queries, secrets, simhash, token_store, warc)
+                           pair_bpe, quality, queries, secrets, simhash, token_store, warc)
 
 DOC = "doc_id long, text string, source string, component_id long"
 
@@ -198,6 +198,27 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark):
         assert piece in ranks or random.encode(piece) == library._encode_single_piece(piece)
 
 
+def test_pair_index_equals_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["Unbelievably, they're 100% naïve 🙂 日本語", "a" * 3001, "  \n\t x\x1c", None, "",
+             "x<|endoftext|>  <|endoftext|> y", "½² ÷ × ǅ"]
+    rows = pair_bpe.encode_and_decode(docs(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.token_ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_long_texts_are_split_alike_in_blocks(monkeypatch):
+    text = "Don't  stop,\n\n  believing! 12 ça " * 40
+    whole = list(byte_bpe.split_pieces(text))
+    monkeypatch.setattr(byte_bpe, "LETTERS_AT_ONCE", 7)
+    assert list(byte_bpe.split_pieces(text)) == whole
+
+
 @pytest.mark.parametrize("bytes_per_pass", [1 << 20, 60])
 def test_benchmark_windows_are_found_and_removed(spark, bytes_per_pass):
     item = "one two three four five six seven eight nine ten eleven"
