@@ -15,7 +15,7 @@ from panelcast.llm.batches import materialise, texts_of, utf8
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 TERMS_HELD = 400_000
 SOURCES_PER_BLOCK = 32
-TERMS_PER_BLOCK = 1 << 14
+TERMS_PER_BLOCK = 1 << 11
 SCALE = 1_000_000_000
 
 
@@ -110,8 +110,9 @@ def source_divergence(docs: DataFrame, language: str = "lang", source: str = "so
     texts = docs.select(blank(language).alias("lang"), blank(source).alias("source"), utf8(text).alias("body"))
     counts = count_terms(texts)
     kept = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("everywhere"))
-            .filter(F.col("docs") >= min_docs).drop("docs"))
-    uses = materialise(counts.drop("docs").join(kept, ["lang", "term"]))
+            .filter(F.col("docs") >= min_docs).withColumnRenamed("docs", "lang_docs"))
+    # Both sides read all columns of the counts, so the texts are counted and shuffled once.
+    uses = materialise(counts.join(kept, ["lang", "term"]))
     languages = (uses.groupBy("lang", "term").agg(F.sum("n").alias("n"))
                  .groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_words")))
     sources = materialise(
