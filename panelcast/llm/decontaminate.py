@@ -143,7 +143,7 @@ def remove_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
     def cut(body, ranges):
         return body if ranges is None else cut_words(bytes(body), ranges)
 
-    clean = F.when(F.col("hit_words").isNull(), F.col(text)).otherwise(
-        cut(utf8(text), "hit_words").cast("string"))
+    clean = F.when(hit["hit_words"].isNull(), docs[text]).otherwise(
+        cut(utf8(docs[text]), hit["hit_words"]).cast("string"))
     return docs.join(hit, same, "left").select(
         *[clean.alias(text) if c == text else docs[c] for c in docs.columns])

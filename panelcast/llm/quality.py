@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ CLASS_OF[32], CLASS_OF[10] = 4, 5
 CLASS_OF[list(SIGNS)] = np.arange(6, 6 + len(SIGNS))
 FEATURES = CLASSES * CLASSES + 3
 BYTES_AT_ONCE = 1 << 22
+ROWS_AT_ONCE = 1000
 
 
 def features(text: bytes) -> np.ndarray:
@@ -98,7 +100,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
 
     `may_learn` is a condition on the key. The positives are rows labelled 1, taken in the
     order of a hash of their key; the unlabelled texts are drawn alike from documents
-    without a label. The class prior is first taken as the share of 1 among the labels that may be
+    without a label, or from all of them if those are fewer than the positives. The class prior is first taken as the share of 1 among the labels that may be
     learnt, then estimated from the scores of a model fitted with that, and used again. Without positives the prior decides alone.
     """
     known = labels.filter(may_learn & F.col(label).isNotNull()).select(key, label)
@@ -106,8 +108,10 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
     order = F.xxhash64(key)
     draw = lambda rows, kind: (rows.select(key).distinct().orderBy(order, key).limit(rows_per_class)
                                .withColumn("trusted", F.lit(kind)))
-    chosen = draw(known.filter(F.col(label) == 1), True).union(
-        draw(docs.filter(may_learn).select(key).join(labels.select(key), key, "left_anti"), False))
+    positives = draw(known.filter(F.col(label) == 1), True)
+    learnable = docs.filter(may_learn).select(key)
+    free = draw(learnable.join(labels.select(key), key, "left_anti"), False)
+    chosen = positives.union(free if free.count() >= positives.count() else draw(learnable, False))
     rows = map_batches(
         docs.select(key, utf8(text).alias("body")).join(F.broadcast(chosen), key)
         .select("trusted", "body"),
@@ -138,3 +142,16 @@ def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id",
         lambda b: [b.column(0), shared.value.score(
             np.array([features(t) for t in texts_of(b.column(1))]).reshape(-1, FEATURES))],
         f"`{key}` {kind}, score double")
+
+
+def keep_good_texts(docs: DataFrame, model: QualityModel, least: float, text: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores `least` or more, dropped as they are read."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text)
+
+    def keep(batches):
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
+            rows = np.array([features(t) for t in texts_of(batch.column(at).cast(pa.binary()))])
+            yield batch.filter(pa.array(shared.value.score(rows) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -124,30 +124,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.size("hit_words") > 0).alias("contaminated"))
 
 
-def _quality_scores(spark: SparkSession, docs: DataFrame, data_dir: str,
-                    key: str = "doc_id") -> DataFrame:
-    model = quality.train(docs, table(spark, data_dir, "labels"), fold(5) != 0)
-    return quality.score_texts(docs, model, key)
-
-
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Add `row_key`, which tells rows apart by id and text where ids are null or repeat."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def _quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    return quality.train(docs, table(spark, data_dir, "labels"), fold(5) != 0)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of documents; a fifth of them is held out from learning."""
-    return _quality_scores(spark, table(spark, data_dir, "documents"), data_dir).select(
+    docs = table(spark, data_dir, "documents")
+    return quality.score_texts(docs, _quality_model(spark, docs, data_dir)).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: documents that the quality classifier accepts, each row judged by its own text."""
-    keyed = _with_row_key(docs)
-    rejected = (_quality_scores(spark, keyed, data_dir, "row_key")
-                .filter(F.col("score") < QUALITY_THRESHOLD).select("row_key"))
-    return keyed.join(rejected, "row_key", "left_anti").select(docs.columns)
+    """Stage: documents that the quality classifier accepts, each row judged by its own text.
+
+    Null texts are judged as empty ones."""
+    return quality.keep_good_texts(docs, _quality_model(spark, docs, data_dir), QUALITY_THRESHOLD)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -162,14 +155,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     A document without an id stays only if no other of its group has one. Rows that share
     an id but differ in text are documents of their own.
     """
-    keyed = _with_row_key(docs)
-    groups = simhash.near_duplicates(keyed, "row_key", words_per_shingle=WORDS_PER_SHINGLE,
-                                     max_bits=MAX_FINGERPRINT_BITS)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row"))
+    groups = simhash.near_duplicates(keyed.select("row_key", "row.text"), "row_key",
+                                     words_per_shingle=WORDS_PER_SHINGLE, max_bits=MAX_FINGERPRINT_BITS)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = (keyed.select("row_key", "doc_id").join(groups.distinct(), "row_key")
+    kept = (keyed.select("row_key", "row.doc_id").join(groups.distinct(), "row_key")
             .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
-    return (keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
-            .select(docs.columns))
+    # Two rows are one document only if a longer hash of their texts agrees as well.
+    return (keyed.join(kept, "row_key", "left_semi")
+            .withColumns({"id": F.col("row.doc_id"), "digest": F.sha2("row.text", 256)})
+            .dropDuplicates(["row_key", "id", "digest"]).select("row.*"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ KNOWN = {
                r"""[A-Za-z0-9+/_.=-]+""",
                r"""(?i)^(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                r"""[A-Za-z0-9+/_.=-]{6}"""),
-    "access": (r"AKIA[A-Z0-9]+", r"^.{20}"),
-    "hex": (r"[0-9a-f]+", r"^.{24}"),
+    "access": (r"AKIA[A-Z0-9]{16,}", r"^.{20}"),
+    "hex": (r"[0-9a-f]{24,}", r"^.{24}"),
 }
-TOKEN = (r"[A-Za-z0-9+/_=-]+", r"^.{20}")
+TOKEN = (r"[A-Za-z0-9+/_=-]{20,}", r"^.{20}")
 # What a text must contain to hold any span at all.
 ANY = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}"""
        r"""|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}""")

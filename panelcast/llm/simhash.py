@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import map_batches, materialise, texts_of, utf8
-from panelcast.llm.components import Forest, connected_components
+from panelcast.llm.components import SALTS, Forest, connected_components
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -166,4 +166,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     groups = connected_components(near_codes(nodes, max_bits))
     labels = (nodes.join(groups, "node", "left")
               .select("code", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(labels, "code", "left").select(key, "code", "component_id")
+    # Copies share a fingerprint and may be very many, so both sides also meet on a salt.
+    return (prints.withColumn("salt", F.expr(f"pmod(xxhash64(`{key}`), {SALTS})"))
+            .join(labels.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))),
+                  ["code", "salt"], "left").select(key, "code", "component_id"))

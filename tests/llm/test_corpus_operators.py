@@ -89,6 +89,8 @@ def test_language_of_held_out_texts(spark):
     found = [r.lang_pred for r in language.identify(
         docs(spark, ["Maki lako!", "brond strund", "12 34", None, ""]), model).sort("doc_id").collect()]
     assert found == ["xx", "yy", "und", "und", "und"]
+    nothing = language.train(spark.createDataFrame([("kala", None)], "text string, lang string"))
+    assert {r.lang_pred for r in language.identify(docs(spark, ["kala", None]), nothing).collect()} == {"und"}
     chances = np.exp2(-model.bits.astype(float)).reshape(-1, 64, 2).sum(axis=1)
     assert (chances <= 1 + 1e-4).all()
 
@@ -125,6 +127,28 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert rows[25].text == "copied page\nits end" and rows[35].text is None and rows[36].text == "menu"
 
 
+def test_near_copies_of_an_article_keep_its_text(spark):
+    article = "\n".join(f"line {i} of an article" for i in range(30))
+    texts = [f"site header\nown text {i}\nits end {i}" for i in range(200)]
+    texts += [f"site header\n{article}\nlast line {i}" for i in range(3)]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs(spark, texts)).collect()}
+    assert rows == {i: t.removeprefix("site header\n") for i, t in enumerate(texts)}
+
+
+def test_extra_columns_may_be_named_like_inner_ones(spark):
+    table = spark.createDataFrame([(i, f"menu\nown {i}\nend {i}", "a", "x", 1, [7], 5) for i in range(9)],
+                                  "doc_id long, text string, source string, boilerplate string, "
+                                  "dropped_lines int, hit_words array<int>, row_key long")
+    cleaned = line_dedup.drop_boilerplate(table)
+    assert sorted(cleaned.columns) == sorted(table.columns)
+    assert {(r.boilerplate, r.dropped_lines, r.text[:3]) for r in cleaned.collect()} == {("x", 1, "own")}
+    bench = spark.createDataFrame([(1, "own 3")], "item_id long, text string")
+    cut = decontaminate.remove_overlaps(table, bench, spans_only=True).filter("doc_id = 3").first()
+    assert cut.text == "menu\n \nend 3".replace(" ", "", 1) and cut.hit_words == [7]
+    kept = queries.keep_one_of_near_duplicates(spark, table, "")
+    assert {r.row_key for r in kept.collect()} == {5} and kept.columns == table.columns
+
+
 def test_header_of_one_section_is_boilerplate(spark):
     texts = [("section header\n" if i % 33 == 0 else "") + f"own text {i}\nits end {i}" for i in range(330)]
     rows = line_dedup.drop_boilerplate(docs(spark, texts)).collect()
@@ -245,6 +269,10 @@ def test_quality_is_learnt_from_positives_and_unlabelled(spark):
     scores = {r.doc_id: r.score for r in quality.score_texts(table, model).collect()}
     assert all((scores[i] >= 0.3) == (i % 5 > 0) for i in range(500, 600))
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 602
+    everywhere = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(602)], "doc_id long, quality int")
+    model = quality.train(table, everywhere, F.lit(True))
+    scores = {r.doc_id: r.score for r in quality.score_texts(table, model).collect()}
+    assert all((scores[i] >= 0.3) == (i % 5 > 0) for i in range(500, 600))
     empty = quality.train(table, labels.limit(0), F.lit(True))
     assert quality.score_texts(table, empty).first().score == pytest.approx(0.5)
 
