@@ -14,7 +14,6 @@ l1 = 0, l2 = alpha / n.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -71,19 +70,6 @@ def fit_linear(train: DataFrame, spec: LinearSpec, width: int, label: str = "sco
     return est.fit(train)
 
 
-def converged(model, max_iter: int = 10_000) -> bool:
-    return not model.hasSummary or model.summary.totalIterations < max_iter
-
-
-def fit_linear_grid(train: DataFrame, specs: list[LinearSpec], width: int,
-                    label: str = "score", threads: int = 4) -> list:
-    """Fit many penalised models on one cached design; fits are submitted from a
-    small thread pool so Spark runs their aggregation jobs concurrently."""
-    moments = label_moments(train, label)
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return list(pool.map(lambda s: fit_linear(train, s, width, label, moments), specs))
-
-
 TREE_PRESETS = {
     "decision_tree": dict(maxDepth=4, minInstancesPerNode=5),
     # 300 trees, depth 12, at least 2 rows per leaf (which also means at least 4 rows to

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import confidence_state, score_band
+from panelcast.functions.frames import with_scalars
 from panelcast.operators import asof
 from panelcast.operators import bundles as bd
 from panelcast.operators import recommend as rc
+from panelcast.operators.models import LinearSpec, fit_linear
 from panelcast.operators.panel import latest_per_entity
-from panelcast.plans import common
+from panelcast.plans import common, model_jobs
 from panelcast.plans.sql_parts import ALL_CTES, CURRENT_RESULTS_CTE, panel_cte, with_ctes
+from panelcast.session import cut_lineage
 from panelcast.sources import tables
 from panelcast.spec import DEFAULT_BUNDLE, ENTITY, NUMERIC_PREDICTORS
 
@@ -125,6 +128,37 @@ LEFT JOIN panel p ON p.institution_id = ak.institution_id AND p.programme_id = a
 FORECAST_ENTITIES_SQL = _fe_sql()
 
 
+def next_year_forecast(spark: SparkSession, data_dir: str, alpha: float = 1.0, share: float = 0.9,
+                       fewest: int = 5) -> DataFrame:
+    """Every cohort programme's score in the year after the last published one, with a margin.
+
+    The served lasso predicts from the inputs as of that year. The margin is the smallest error
+    that `share` of the model's validation rows with a similar length of history kept within; a
+    group of under `fewest` such rows takes the margin of all of them.
+    """
+    d = model_jobs.design(spark, data_dir)
+    lasso = fit_linear(d.train, LinearSpec("lasso", alpha), d.width)
+    state = F.when(F.col("depth") == 1, "low").otherwise("normal")
+    past = (lasso.transform(d.rows.where(F.col("split") == "validation"))
+            .select(state.alias("state"), F.abs(F.col("score") - F.col("prediction")).alias("error")))
+    within = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY error)").alias("margin")
+    margins = past.groupBy("state").agg(within, F.count("*").alias("n")).where(F.col("n") >= fewest)
+
+    panel = cut_lineage(common.panel(spark, data_dir, cohort=True))
+    entities = panel.groupBy(*ENTITY).agg(F.max("year").cast("int").alias("last_year"))
+    coming = panel.agg((F.max("year") + 1).cast("int").alias("target_year"))
+    asks = with_scalars(entities, coming).withColumn("ask_id", F.lit(0))
+    inputs = asof.features_as_of(panel, asks).withColumn("year", F.col("target_year"))
+    scored = (lasso.transform(d.model.transform(inputs))
+              .select(*ENTITY, "target_year", "depth", state.alias("state"), "prediction"))
+    overall = past.agg(within).select(F.col("margin").alias("overall"))
+    margin = F.coalesce("margin", "overall")
+    return (with_scalars(scored.join(entities, list(ENTITY)).join(margins, "state", "left"), overall)
+            .select(*ENTITY, "last_year", "target_year", "depth", "state", "prediction",
+                    margin.alias("margin"), (F.col("prediction") - margin).alias("lower"),
+                    (F.col("prediction") + margin).alias("upper")))
+
+
 def diagnose_entities(spark: SparkSession, data_dir: str, bundle_id: str = DEFAULT_BUNDLE,
                       lang: str = "es") -> DataFrame:
     """Per programme's latest year: confidence state, dominant linear contribution and
