@@ -56,15 +56,13 @@ class QualityModel:
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
                             steps: int = 500, rate: float = 0.02,
                             decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative unbiased risk with logistic loss.
+    """Minimise the non-negative unbiased risk with logistic loss, on standardised rows.
 
     The risk of taking unlabelled rows as negative, less the share that the prior says are
     positive, estimates the negatives' risk. Where that estimate falls below zero the model
     has begun to fit noise, and the step goes back up instead.
     """
-    mean = unlabelled.mean(axis=0)
-    scale = np.maximum(unlabelled.std(axis=0), 1e-3)
-    p, u = (positive - mean) / scale, (unlabelled - mean) / scale
+    p, u = positive, unlabelled
     w, b = np.zeros(p.shape[1], p.dtype), 0.0
     first, second = np.zeros(len(w) + 1, p.dtype), np.zeros(len(w) + 1, p.dtype)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -60, 60)))
@@ -78,7 +76,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
         move = rate * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.999 ** t)) + 1e-8)
         w, b = w - move[:-1], b - move[-1]
-    return QualityModel(mean, scale, w, float(b))
+    return QualityModel(np.zeros_like(w), np.ones_like(w), w, float(b))
 
 
 def estimate_prior(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -116,20 +114,27 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, key: str = "doc
         docs.select(key, utf8(text).alias("body")).join(F.broadcast(chosen), key)
         .select("trusted", "body"),
         lambda b: [b.column(0), [features(t).tobytes() for t in texts_of(b.column(1))]],
-        "trusted boolean, row binary").toPandas()
-    trusted = rows.trusted.to_numpy(bool)
-    table = np.empty((len(rows), FEATURES), np.float32)
-    for at, row in enumerate(rows.pop("row")):
-        table[at] = np.frombuffer(row, np.float32)
+        "trusted boolean, row binary").toArrow()
+    trusted = rows.column("trusted").to_numpy()
     if not trusted.any() or trusted.all():
         odds = min(max(0.5 if prior is None else prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES),
                             float(np.log(odds / (1 - odds))))
-    positive, unlabelled = table[trusted], table[~trusted]
-    del table
+    # One table holds the positives first; it is standardised in place, so that the driver
+    # holds the rows once.
+    table, place = np.empty((len(trusted), FEATURES), np.float32), np.argsort(np.argsort(~trusted, kind="stable"))
+    for at, row in zip(place, rows.column("row")):
+        table[at] = np.frombuffer(row.as_buffer(), np.float32)
+    del rows
+    positive, unlabelled = np.split(table, [trusted.sum()])
+    mean, scale = unlabelled.mean(axis=0), np.empty(FEATURES, np.float32)
+    for at in range(FEATURES):
+        scale[at] = max(unlabelled[:, at].std(), 1e-3)
+    table -= mean
+    table /= scale
     model = fit_positive_unlabelled(positive, unlabelled, prior)
-    prior = min(prior, estimate_prior(model, positive, unlabelled))
-    return fit_positive_unlabelled(positive, unlabelled, prior)
+    model = fit_positive_unlabelled(positive, unlabelled, min(prior, estimate_prior(model, positive, unlabelled)))
+    return QualityModel(mean, scale, model.weights, model.bias)
 
 
 def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id",
