@@ -80,6 +80,8 @@ def bundle_benchmark(spark: SparkSession, data_dir: str, chunk: int = 32) -> Dat
                       F.col("validation_rmse").alias("valid_rmse"),
                       F.col("validation_r2").alias("valid_r2"), "test_mae", "test_rmse",
                       "test_r2")
+    # Every bundle has a row, also where no modelling row falls into either split.
+    out = spark.createDataFrame([(i,) for i in ids], "bundle_id string").join(out, "bundle_id", "left")
     return (out.withColumn("rank", F.row_number().over(w).cast("int"))
             .withColumn("winner", F.col("rank") == 1))
 
