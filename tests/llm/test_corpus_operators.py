@@ -91,8 +91,23 @@ def test_language_of_held_out_texts(spark):
     assert found == ["xx", "yy", "und", "und", "und"]
     nothing = language.train(spark.createDataFrame([("kala", None)], "text string, lang string"))
     assert {r.lang_pred for r in language.identify(docs(spark, ["kala", None]), nothing).collect()} == {"und"}
-    chances = np.exp2(-model.bits.astype(float)).reshape(-1, 64, 2).sum(axis=1)
-    assert (chances <= 1 + 1e-4).all()
+    # After any context, known or not, the chances of all next bytes are at most 1 in total.
+    for before in (b"kala", b"mak\xff", b"zzzz", b"    "):
+        grams = (int.from_bytes(before, "big") << 8) + np.arange(256)
+        assert (np.exp2(-model.lengths(grams).astype(float)).sum(axis=0) <= 1 + 1e-4).all()
+
+
+def test_languages_with_the_same_letters_beyond_ascii(spark):
+    """Made-up words: both languages use the same Cyrillic letters and pairs of letters."""
+    words = {"xx": ["абвг", "вгаб", "габв"], "yy": ["абга", "гаваб", "вабг"]}
+    rng = np.random.default_rng(2)
+    rows = [(" ".join(rng.choice(words[k], 30)), k) for k in ("xx", "yy") for _ in range(20)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [" ".join(rng.choice(words[k], 5)) for k in ("xx", "yy") * 10]
+    found = language.identify(docs(spark, texts), model).sort("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["xx", "yy"] * 10
+    long = " ".join(texts[::2]) * 5000  # more than one block of bytes
+    assert len(long.encode()) > language.BYTES_AT_ONCE and model.predict(long.encode()) == ("xx", 1.0)
 
 
 def test_archives_return_every_payload(spark, tmp_path):
