@@ -194,6 +194,23 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].kept and found[i].n_links == 0 for i, _ in odd)
 
 
+def test_vectors_meet_no_more_others_as_the_table_grows():
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(40_000, 32))
+    met = []
+    for rows in (10_000, 40_000):
+        cells = embeddings._cells(base[:rows], embeddings.cell_directions(32, rows, 0.95))
+        met.append(sum((np.unique(c, return_counts=True)[1] ** 2.0).sum() for c in cells.T) / rows)
+    assert met[1] < 1.5 * met[0]
+    near = 0.95 * base / np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * near).sum(axis=1, keepdims=True) * near / 0.95 ** 2
+    near += np.sqrt(1 - 0.95 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    directions = embeddings.cell_directions(32, 40_000, 0.95)
+    shared = (embeddings._cells(base, directions) == embeddings._cells(near, directions)).any(axis=1)
+    assert shared.mean() > 0.995
+
+
 def test_wavelet_matrix_access_count_and_occurrences():
     ids = np.random.default_rng(0).integers(0, 300, 5000).astype(np.uint32)
     matrix, keys, sizes = token_store.unpack(
