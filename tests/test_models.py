@@ -1,8 +1,10 @@
 """Learned models checked against exact solutions and their defining properties."""
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def test_lasso_optimality_conditions(spark, small_dir):
     assert abs(np.mean(y - b - x @ w)) < 1e-6
 
 
+def test_lasso_leaves_rare_slots_out_before_it_solves(spark):
+    rows = [(Vectors.sparse(1001, {0: float(i % 7), 1 + i % 1000: 1.0}), 100.0 + 5 * (i % 7)) for i in range(2000)]
+    fit = md.fit_linear(spark.createDataFrame(rows, ["features", "score"]), md.LinearSpec("lasso", 1.0), 1001)
+    assert fit.stages[-1].coefficients.size == 1 and fit.coefficients.size == 1001
+    assert fit.coefficients[0] == pytest.approx(5 - 1 / 4, abs=0.01)
+
+
 def test_tree_shap_is_additive(spark, small_dir):
     d = model_jobs.design(spark, small_dir)
     rf = RandomForestRegressor(featuresCol="features", labelCol="score", numTrees=12,
