@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.models import LinearSpec
+from panelcast.operators.models import LinearSpec, least_variance
 from panelcast.spec import DEFAULT_SPEC, FeatureSpec
 
 ROWS_AT_ONCE = 5000
+VALUES_AT_ONCE = 2048
 SWEEPS = 500
 TOLERANCE = 1e-7
 
@@ -32,11 +33,13 @@ class Slots:
     categories: dict[tuple[str, str], int]
 
     @classmethod
-    def of(cls, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Slots:
-        """All category values of `rows`; their number bounds the width of the model."""
+    def of(cls, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, least_rows: float = 0) -> Slots:
+        """The category values of more than `least_rows` rows; their number bounds the width of the model."""
         found = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"))
                                                 for c in spec.categorical])).alias("x")).select("x.*")
-        found = sorted(map(tuple, found.filter("value is not null").distinct().collect()))
+        found = (found.filter("value is not null").groupBy("name", "value").count()
+                 .filter(F.col("count") > least_rows).select("name", "value"))
+        found = sorted(map(tuple, found.collect()))
         first = 2 * len(spec.numeric) + 2
         return cls(spec, {x: first + i for i, x in enumerate(found)})
 
@@ -68,8 +71,11 @@ def _slices(batches):
     return (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE))
 
 
-def sum_products(rows: DataFrame, slots: Slots) -> pd.DataFrame:
-    """(year, i, j, s): the sum of slot i times slot j over the rows of each year, i <= j."""
+def sum_products(rows: DataFrame, slots: Slots, year: str | Column = "year") -> pd.DataFrame:
+    """(year, i, j, s): the sum of slot i times slot j over the rows of each year, i <= j.
+
+    Only products that occur are held, so a task needs no table of all pairs of slots.
+    """
     def products(batches):
         for batch in _slices(batches):
             dense, chosen = slots.arrays(batch)
@@ -77,20 +83,28 @@ def sum_products(rows: DataFrame, slots: Slots) -> pd.DataFrame:
             for year in np.unique(years):
                 here = years == year
                 values, picked = dense[here], [c[here] for c in chosen]
-                sums = np.zeros((slots.width, slots.width))
-                sums[:values.shape[1], :values.shape[1]] = values.T @ values
+                sums = np.triu(values.T @ values)
+                i, j = np.nonzero(sums)
+                found = [(i, j, sums[i, j])]
                 for at, slot in enumerate(picked):
                     known = slot >= 0
-                    np.add.at(sums.T, (slot[known], slice(values.shape[1])), values[known])
+                    used, place = np.unique(slot[known], return_inverse=True)
+                    sums = np.zeros((len(used), values.shape[1]))
+                    np.add.at(sums, place, values[known])
+                    j, i = np.nonzero(sums)
+                    found.append((i, used[j], sums[j, i]))
                     for other in picked[at:]:
                         both = known & (other >= 0)
-                        np.add.at(sums, (np.minimum(slot, other)[both], np.maximum(slot, other)[both]), 1)
-                i, j = np.nonzero(np.triu(sums))
+                        low, high = np.minimum(slot, other)[both], np.maximum(slot, other)[both]
+                        pair, count = np.unique(low * slots.width + high, return_counts=True)
+                        found.append((pair // slots.width, pair % slots.width, count))
+                i, j, s = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(i), year, np.int32)), pa.array(i.astype(np.int32)),
-                     pa.array(j.astype(np.int32)), pa.array(sums[i, j])], ["year", "i", "j", "s"])
+                     pa.array(j.astype(np.int32)), pa.array(s.astype(float))], ["year", "i", "j", "s"])
 
-    return (rows.select(F.col("year").cast("int").alias("year"), *slots.columns())
+    when = F.col(year) if isinstance(year, str) else year
+    return (rows.select(when.cast("int").alias("year"), *slots.columns())
             .mapInArrow(products, "year int, i int, j int, s double")
             .groupBy("year", "i", "j").agg(F.sum("s").alias("s")).toPandas())
 
@@ -103,25 +117,43 @@ def medians(rows: DataFrame, last_years: list[int], spec: FeatureSpec = DEFAULT_
     return {r["until"]: np.array([r[c] or 0.0 for c in spec.numeric]) for r in found}
 
 
+def _standardised(raw: np.ndarray, numerics: int, medians: np.ndarray, n: int) -> np.ndarray:
+    """Weights (numerics x slots) that fill a numeric's gaps with its median and standardise it."""
+    one, at = 2 * numerics, np.arange(numerics)
+    filled = np.zeros((numerics, len(raw)))
+    filled[at, at], filled[at, numerics + at] = 1, medians
+    mean = filled @ raw[:, one] / n
+    filled[at, one] = -mean
+    spread = np.sqrt(np.maximum(np.einsum("ks,st,kt->k", filled[:, :one + 1], raw[:one + 1, :one + 1],
+                                          filled[:, :one + 1]), 0) / n)
+    return filled / np.where(spread > 1e-9 * (1 + np.abs(mean)), spread, 1)[:, None]
+
+
 class TrainingSums:
-    """Standardised cross-products of some training rows, and models fitted from them."""
+    """Standardised cross-products of some training rows, and models fitted from them.
+
+    Category values that cannot have a weight under any penalty from `least_l1` on are left out.
+    """
 
-    def __init__(self, slots: Slots, sums: pd.DataFrame, medians: np.ndarray):
-        raw = np.zeros((slots.width, slots.width))
-        np.add.at(raw, (sums.i, sums.j), sums.s)
-        raw = raw + np.triu(raw, 1).T
+    def __init__(self, slots: Slots, sums: pd.DataFrame, medians: np.ndarray, least_l1: float = 0.0):
         one, numerics = slots.constant, len(slots.spec.numeric)
-        self.slots, self.n = slots, int(round(raw[one, one]))
-        filled = np.zeros((numerics + len(slots.categories), slots.width))
-        at = np.arange(numerics)
-        filled[at, at], filled[at, numerics + at] = 1, medians
-        filled[numerics + np.arange(len(slots.categories)), one + 2 + np.arange(len(slots.categories))] = 1
-        mean = filled[:numerics] @ raw[:, one] / self.n
-        filled[at, one] = -mean
-        spread = np.sqrt(np.maximum(np.einsum("ks,st,kt->k", filled[:numerics], raw, filled[:numerics]), 0) / self.n)
-        filled[:numerics] /= np.where(spread > 1e-9 * (1 + np.abs(mean)), spread, 1)[:, None]
+        i, j, s = (sums[c].to_numpy() for c in "ijs")
+        size = np.bincount(i[i == j], s[i == j], slots.width)
+        self.slots, self.n = slots, int(round(size[one]))
+        self.target = s[(i == one) & (j == one + 1)].sum() / self.n
+        self.target_variance = size[one + 1] / self.n - self.target ** 2
+        share = size / self.n
+        kept = share * (1 - share) > least_variance(least_l1, self.target_variance) if least_l1 else share >= 0
+        kept[:one + 2] = True
+        self.kept = np.flatnonzero(kept)
+        both, place = kept[i] & kept[j], np.cumsum(kept) - 1
+        raw = np.zeros((len(self.kept), len(self.kept)))
+        np.add.at(raw, (place[i[both]], place[j[both]]), s[both])
+        raw += np.triu(raw, 1).T
+        filled = np.zeros((numerics + len(raw) - one - 2, len(raw)))
+        filled[:numerics] = _standardised(raw, numerics, medians, self.n)
+        filled[numerics + np.arange(len(raw) - one - 2), np.arange(one + 2, len(raw))] = 1
         self.inputs, self.means = filled, filled @ raw[:, one] / self.n
-        self.target = raw[one, one + 1] / self.n
         self.gram = filled @ raw @ filled.T / self.n - np.outer(self.means, self.means)
         self.moments = filled @ raw[:, one + 1] / self.n - self.means * self.target
 
@@ -139,6 +171,8 @@ class TrainingSums:
             gram = self.gram[np.ix_(usable, usable)] + l2 * np.eye(len(usable))
             w[usable] = np.linalg.lstsq(gram, self.moments[usable], rcond=1e-12)[0]
             return w, True
+        usable = np.flatnonzero(self.gram.diagonal() > max(1e-12, least_variance(l1, self.target_variance)))
+        w[np.setdiff1d(np.arange(len(w)), usable)] = 0
         size = self.gram.diagonal() + l2
         for _ in range(SWEEPS):
             reach = self.gram @ w
@@ -179,11 +213,66 @@ class TrainingSums:
 
     def raw_weights(self, w: np.ndarray) -> np.ndarray:
         """The same model as weights of all slots, with the intercept in the constant's."""
-        raw = self.inputs.T @ w
+        raw = np.zeros(self.slots.width)
+        raw[self.kept] = self.inputs.T @ w
         raw[self.slots.constant] += self.target - self.means @ w
         return raw
 
 
+def ridge_weights(slots: Slots, sums: pd.DataFrame, medians: np.ndarray, alphas: list[float]) -> np.ndarray:
+    """Raw weights (slots x alphas) of ridge models, for any number of values in one category.
+
+    A row has one value of a category, so the values of the largest one meet only other inputs.
+    Their weights follow from those of the others and are solved for last, which leaves a system
+    as wide as the other inputs. Every alpha must be above 0.
+    """
+    one, numerics = slots.constant, len(slots.spec.numeric)
+    names = np.array([name for name, _ in slots.categories])
+    largest = max(slots.spec.categorical, key=lambda c: (names == c).sum())
+    inner = np.r_[np.ones(one + 2, bool), names != largest]
+    place = np.where(inner, np.cumsum(inner), np.cumsum(~inner)) - 1
+    i, j, s = (sums[c].to_numpy() for c in "ijs")
+    among = inner[i] & inner[j]
+    raw = np.zeros((inner.sum(),) * 2)
+    np.add.at(raw, (place[i[among]], place[j[among]]), s[among])
+    raw += np.triu(raw, 1).T
+    n, many = raw[one, one], int((~inner).sum())
+    alone = ~inner[i] & ~inner[j]
+    size = np.bincount(place[i[alone]], s[alone], many)
+    across = inner[i] != inner[j]
+    a, b = np.where(inner[i], i, j)[across], np.where(inner[i], j, i)[across]
+    order = np.argsort(place[b], kind="stable")
+    a, b, s = place[a][order], place[b][order], s[across][order]
+
+    def blocks():
+        for first in range(0, many, VALUES_AT_ONCE):
+            last = min(many, first + VALUES_AT_ONCE)
+            part = slice(*np.searchsorted(b, [first, last]))
+            block = np.zeros((len(raw), last - first))
+            np.add.at(block, (a[part], b[part] - first), s[part])
+            yield slice(first, last), block
+
+    inputs = np.zeros((len(raw) - one - 2 + numerics, len(raw)))
+    inputs[:numerics] = _standardised(raw, numerics, medians, n)
+    inputs[numerics + np.arange(len(raw) - one - 2), np.arange(one + 2, len(raw))] = 1
+    out = np.zeros((slots.width, len(alphas)))
+    for model, alpha in enumerate(alphas):
+        left = raw.copy()
+        for at, block in blocks():
+            left -= (block / (size[at] + alpha)) @ block.T
+        free, level = inputs @ left[:, one], left[one, one]
+        gram = inputs @ left @ inputs.T - np.outer(free, free) / level
+        pull = inputs @ left[:, one + 1] - free * left[one, one + 1] / level
+        w = np.linalg.solve(gram + alpha * np.eye(len(gram)), pull)
+        weights = inputs.T @ w
+        weights[one] += (left[one, one + 1] - free @ w) / level
+        out[inner, model] = weights
+        weights[one + 1] = -1
+        out[~inner, model] = np.concatenate([-(weights @ block) / (size[at] + alpha) for at, block in blocks()]
+                                            or [np.zeros(0)])
+    return out
+
+
 def score_models(rows: DataFrame, slots: Slots, models: dict, group: str) -> DataFrame:
     """(group, model, n, mae, rmse, r2) of each group's models on its rows.
 

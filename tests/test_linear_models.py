@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import cross_products as cp
 from panelcast.operators.models import LinearSpec
+from panelcast.operators.modeling import with_split
 from panelcast.plans import model_jobs, panel_jobs, tuning_jobs
+from panelcast.spec import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +63,35 @@ def test_grid_measures_every_candidate_on_both_splits(spark, small_dir):
     assert (found.rmse >= found.mae).all() and (found[found.family == "ridge"].ratio.isna()).all()
     strongest = tuning_jobs.score_candidates(rows, [LinearSpec("lasso", 1000.0)]).toPandas()
     assert (strongest.nonzero == 0).all()
+
+
+def test_models_of_many_institutions_need_no_table_of_all_pairs(spark):
+    """20,001 names; all their pairs would take 3 GB."""
+    rows = spark.range(60_000).select(
+        F.lit(1).cast("long").alias("institution_id"), F.col("id").alias("programme_id"),
+        (2016 + F.col("id") % 10).cast("int").alias("year"),
+        *[(F.hash("id", F.lit(c)) % 50).cast("double").alias(c) for c in NUMERIC_PREDICTORS if c != "year"],
+        *[F.concat(F.lit(c), F.col("id") % (20_001 if c == "institution_name" else 7)).alias(c)
+          for c in CATEGORICAL_PREDICTORS]).withColumn(
+              "score", 150 + F.col("prev_score") / 2 + F.hash("institution_name") % 20)
+    found = tuning_jobs.score_candidates(with_split(rows), list(tuning_jobs.BASELINE_SPECS)).toPandas()
+    assert len(found) == 6 and found.converged.all()
+    assert found[found.family == "ridge"].mae.max() < found[found.family == "lasso"].mae.min()
+
+
+@pytest.mark.parametrize("alpha", [0.001, 1.0, 100.0])
+def test_ridge_of_the_largest_category_last_equals_the_joint_solution(design, sums, alpha):
+    products = cp.sum_products(design.train, sums.slots)
+    weights = cp.ridge_weights(sums.slots, products, cp.medians(design.train, [2023])[2023], [alpha])[:, 0]
+    expected = sums.raw_weights(sums.fit(LinearSpec("ridge", alpha))[0])
+    assert np.allclose(np.delete(weights, sums.slots.constant + 1), np.delete(expected, sums.slots.constant + 1),
+                       atol=1e-6)
+
+
+def test_rare_categories_left_out_change_no_lasso(design, sums):
+    products = cp.sum_products(design.train, sums.slots)
+    fewer = cp.TrainingSums(sums.slots, products, cp.medians(design.train, [2023])[2023], 5.0)
+    assert len(fewer.kept) < len(sums.kept)
+    for spec in (LinearSpec("lasso", 5.0), LinearSpec("lasso", 8.0)):
+        pairs = fewer.raw_weights(fewer.fit(spec)[0]), sums.raw_weights(sums.fit(spec)[0])
+        assert np.allclose(*pairs, atol=1e-5)
