@@ -74,6 +74,7 @@ def test_models_of_many_institutions_need_no_table_of_all_pairs(spark):
         *[F.concat(F.lit(c), F.col("id") % (20_001 if c == "institution_name" else 7)).alias(c)
           for c in CATEGORICAL_PREDICTORS]).withColumn(
               "score", 150 + F.col("prev_score") / 2 + F.hash("institution_name") % 20)
+    assert tuning_jobs.backtest(rows).count() == 7
     found = tuning_jobs.score_candidates(with_split(rows), list(tuning_jobs.BASELINE_SPECS)).toPandas()
     assert len(found) == 6 and found.converged.all()
     assert found[found.family == "ridge"].mae.max() < found[found.family == "lasso"].mae.min()
