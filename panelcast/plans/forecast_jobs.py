@@ -3,6 +3,7 @@ dominant linear driver of each programme's latest score."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,15 @@ from panelcast.sources import tables
 from panelcast.spec import DEFAULT_BUNDLE, ENTITY, NUMERIC_PREDICTORS
 
 
+def _asof_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What as-of inputs read of the panel, held since histories, ranks and years all start from it."""
+    return (common.panel(spark, data_dir, columns=(*ENTITY, "year", "score", *asof.NAMES))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asked programme's model inputs as of its target year, from earlier rows only."""
-    panel = common.panel(spark, data_dir, cohort=False)
+    panel = _asof_panel(spark, data_dir)
     return asof.features_as_of(panel, tables.forecast_asks(spark, data_dir))
 
 
@@ -86,7 +93,7 @@ def forecast_entities(spark: SparkSession, data_dir: str, bundle_id: str = DEFAU
                       tolerance: float = 6.0) -> DataFrame:
     """Per ask: as-of inputs scored by a bundle (year term from the target year), the
     score band, and the observed score at the target year when there is one."""
-    panel = common.panel(spark, data_dir, cohort=False)
+    panel = _asof_panel(spark, data_dir)
     asks = tables.forecast_asks(spark, data_dir)
     feats = asof.features_as_of(panel, asks).withColumnRenamed("target_year", "year")
     b = bd.load_bundle(tables.model_terms(spark, data_dir), bundle_id)
@@ -144,7 +151,7 @@ def next_year_forecast(spark: SparkSession, data_dir: str, alpha: float = 1.0, s
     within = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY error)").alias("margin")
     margins = past.groupBy("state").agg(within, F.count("*").alias("n")).where(F.col("n") >= fewest)
 
-    panel = cut_lineage(common.panel(spark, data_dir, cohort=True))
+    panel = cut_lineage(common.panel(spark, data_dir, True, (*ENTITY, "year", "score", *asof.NAMES)))
     entities = panel.groupBy(*ENTITY).agg(F.max("year").cast("int").alias("last_year"))
     coming = panel.agg((F.max("year") + 1).cast("int").alias("target_year"))
     asks = with_scalars(entities, coming).withColumn("ask_id", F.lit(0))
