@@ -42,20 +42,35 @@ def _files_by_header(spark: SparkSession, path: str, columns: list[str]) -> list
     return found
 
 
+def _files_with_breaks(spark: SparkSession, path: str) -> set[str]:
+    """Files in which a text may hold a line break: some line has a quote too many, or a carriage return."""
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.translate(value, '"', ""))
+    found = spark.read.text(path, lineSep="\n").where((quotes % 2 == 1) | value.contains("\r"))
+    return {row.file for row in found.select(F.col("_metadata.file_path").alias("file")).distinct().collect()}
+
+
 def read_published_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of all files under `path` with the columns of `schema` and `bad_line`.
 
     `bad_line` holds the text of a line with too few or too many fields or with a value that
     is not of its column's type, and is null for all others. Columns may stand in any order,
-    and further ones are ignored. Texts may hold line breaks, so one task reads a whole file.
+    and further ones are ignored. Files are read in parts by many tasks; only a file with line
+    breaks in its texts is read whole by one.
     """
-    options = CSV_OPTIONS | READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE}
+    whole = _files_with_breaks(spark, path)
+    options = CSV_OPTIONS | READ_OPTIONS | {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_LINE,
+        "columnPruning": "false"}  # else lines with too many fields pass where few columns are read
 
-    def read(header) -> DataFrame:
+    def read(header, breaks: bool) -> DataFrame:
         fields = [schema[name] if name in schema.names else T.StructField(name, T.StringType())
                   for name in header.names]
         in_file = T.StructType([*fields, T.StructField(BAD_LINE, T.StringType())])
-        return (spark.read.schema(in_file).options(**options).csv(header.files)
+        files = [file for file in header.files if (file in whole) == breaks]
+        return (spark.read.schema(in_file).options(**options | {"multiLine": str(breaks).lower()}).csv(files)
                 .select(*schema.names, BAD_LINE))
 
-    return reduce(DataFrame.unionByName, map(read, _files_by_header(spark, path, schema.names)))
+    return reduce(DataFrame.unionByName, [
+        read(header, breaks) for header in _files_by_header(spark, path, schema.names)
+        for breaks in sorted({file in whole for file in header.files})])

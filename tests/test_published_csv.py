@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.plans.panel_jobs import ingest_results_csv
 from panelcast.sources import published_csv
@@ -58,3 +60,23 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         ingest_results_csv(spark, [str(tmp_path / "c.csv")])
     with pytest.raises(FileNotFoundError):
         ingest_results_csv(spark, [str(tmp_path / "none.csv")])
+
+
+def test_a_file_without_line_breaks_is_read_in_parts(spark, tmp_path):
+    """Texts and the broken line are made up."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    plain = [f'{i},"a ""{i}"", b"' for i in range(4000)]
+    (tmp_path / "plain.csv").write_text("\n".join(["id,name", *plain, "5000,x,y"]) + "\n")
+    (tmp_path / "breaks.csv").write_text('id,name\n6000,"two\nlines"\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = published_csv.read_published_csv(spark, str(tmp_path), schema)
+        parts = rows.where("id < 4000").select(F.spark_partition_id()).distinct().count()
+        found = {r.id: r.name for r in rows.where("bad_line IS NULL").collect()}
+        bad = [r.bad_line.strip() for r in rows.where("bad_line IS NOT NULL").select("bad_line", "id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts > 1
+    assert found == {i: f'a "{i}", b' for i in range(4000)} | {6000: "two\nlines"}
+    assert bad == ["5000,x,y"]
