@@ -21,6 +21,9 @@ from panelcast.spec import DEFAULT_SPEC, FeatureSpec
 ROWS_AT_ONCE = 5000
 VALUES_AT_ONCE = 2048
 SWEEPS = 500
+NUMERIC_SWEEPS = 5
+STEPS = 400
+HALVINGS = 40
 TOLERANCE = 1e-7
 
 
@@ -133,6 +136,8 @@ class TrainingSums:
     """Standardised cross-products of some training rows, and models fitted from them.
 
     Category values that cannot have a weight under any penalty from `least_l1` on are left out.
+    Of two category values only the pairs that occur are held, so memory follows those pairs and
+    not the square of the inputs.
     """
 
     def __init__(self, slots: Slots, sums: pd.DataFrame, medians: np.ndarray, least_l1: float = 0.0):
@@ -147,78 +152,136 @@ class TrainingSums:
         kept[:one + 2] = True
         self.kept = np.flatnonzero(kept)
         both, place = kept[i] & kept[j], np.cumsum(kept) - 1
-        raw = np.zeros((len(self.kept), len(self.kept)))
-        np.add.at(raw, (place[i[both]], place[j[both]]), s[both])
-        raw += np.triu(raw, 1).T
-        filled = np.zeros((numerics + len(raw) - one - 2, len(raw)))
-        filled[:numerics] = _standardised(raw, numerics, medians, self.n)
-        filled[numerics + np.arange(len(raw) - one - 2), np.arange(one + 2, len(raw))] = 1
-        self.inputs, self.means = filled, filled @ raw[:, one] / self.n
-        self.gram = filled @ raw @ filled.T / self.n - np.outer(self.means, self.means)
-        self.moments = filled @ raw[:, one + 1] / self.n - self.means * self.target
+        i, j, s = place[i[both]], place[j[both]], s[both] / self.n
+        dense = i < one + 2
+        raw = np.zeros((one + 2, len(self.kept)))
+        np.add.at(raw, (i[dense], j[dense]), s[dense])
+        raw[:, :one + 2] += np.triu(raw[:, :one + 2], 1).T
+        self.filled = _standardised(raw[:, :one + 2], numerics, medians, 1)
+        self.share = share[self.kept[one + 2:]]
+        self.means = np.r_[self.filled @ raw[:, one], self.share]
+        mixed, center = self.filled @ raw, self.means[:numerics, None]
+        self.numeric = mixed[:, :one + 2] @ self.filled.T - center * center.T
+        self.across = mixed[:, one + 2:] - center * self.share
+        self.moments = np.r_[mixed[:, one + 1], raw[one + 1, one + 2:]] - self.means * self.target
+        self.variance = np.r_[self.numeric.diagonal(), self.share * (1 - self.share)]
+        pairs, shift = ~dense & (i != j), numerics - one - 2
+        self.pairs = i[pairs] + shift, j[pairs] + shift, s[pairs]
+        names = np.array([name for name, _ in slots.categories])[self.kept[one + 2:] - one - 2]
+        self.columns = [numerics + np.flatnonzero(names == c) for c in slots.spec.categorical]
+
+    def covariance(self, used: np.ndarray):
+        """The function that multiplies the covariances of the inputs `used` (ascending) by a vector."""
+        numerics = len(self.numeric)
+        m, place = np.searchsorted(used, numerics), np.full(len(self.means), -1)
+        place[used] = np.arange(len(used))
+        i, j, s = place[self.pairs[0]], place[self.pairs[1]], self.pairs[2]
+        both = (i >= 0) & (j >= 0)
+        i, j, s = np.r_[i[both], j[both]], np.r_[j[both], i[both]], np.tile(s[both], 2)
+        numeric, values = self.numeric[np.ix_(used[:m], used[:m])], used[m:] - numerics
+        across, share = self.across[np.ix_(used[:m], values)], self.share[values]
+
+        def times(w):
+            out = np.bincount(i, s * w[j], len(w)).astype(float)
+            out[:m] = numeric @ w[:m] + across @ w[m:]
+            out[m:] += w[:m] @ across + share * (w[m:] - share @ w[m:])
+            return out
+
+        return times
 
     def fit(self, spec: LinearSpec, start: np.ndarray | None = None) -> tuple[np.ndarray, bool]:
         """(weights of the standardised inputs, whether they are the optimum).
 
-        Minimises RSS/(2n) + l1 |w| + l2/2 w^2. Ridge is solved at once; otherwise coordinates
-        are set in turn until no gradient breaks the optimum's conditions, and
-        after each round those in use move together.
+        Minimises RSS/(2n) + l1 |w| + l2/2 w^2. Without l1 the joint system is solved at once, which
+        needs all pairs of inputs (`ridge_weights` does not). Otherwise the numerics are set in turn, then
+        all values of a category column at once, since a row has only one of them; after each
+        round the weights in use move together, until no gradient breaks the optimum's conditions.
         """
         l1, l2 = spec.penalties(self.n)
-        usable = np.flatnonzero(self.gram.diagonal() > 1e-12)
-        w = np.zeros(len(self.gram)) if start is None else start.copy()
+        numerics = len(self.numeric)
         if not l1:
-            gram = self.gram[np.ix_(usable, usable)] + l2 * np.eye(len(usable))
-            w[usable] = np.linalg.lstsq(gram, self.moments[usable], rcond=1e-12)[0]
+            used, w = np.flatnonzero(self.variance > 1e-12), np.zeros(len(self.means))
+            gram = np.array(list(map(self.covariance(used), np.eye(len(used))))) + l2 * np.eye(len(used))
+            w[used] = np.linalg.lstsq(gram, self.moments[used], rcond=1e-12)[0]
             return w, True
-        usable = np.flatnonzero(self.gram.diagonal() > max(1e-12, least_variance(l1, self.target_variance)))
-        w[np.setdiff1d(np.arange(len(w)), usable)] = 0
-        size = self.gram.diagonal() + l2
+        usable = self.variance > max(1e-12, least_variance(l1, self.target_variance))
+        w = np.zeros(len(self.means)) if start is None else np.where(usable, start, 0)
+        times = self.covariance(np.arange(len(w)))
         for _ in range(SWEEPS):
-            reach = self.gram @ w
-            for j in usable:
-                pull = self.moments[j] - reach[j] + self.gram[j, j] * w[j]
-                new = np.sign(pull) * max(abs(pull) - l1, 0) / size[j]
-                if new != w[j]:
-                    reach += self.gram[j] * (new - w[j])
-                    w[j] = new
-            if not self._optimal(w, l1, l2):
-                self._move_together(w, l1, l2)
-            if self._optimal(w, l1, l2):
+            pull = self.moments - times(w)
+            if self._optimal(w, pull - l2 * w, l1):
                 return w, True
+            pull = pull[:numerics]
+            for j in np.tile(np.flatnonzero(usable[:numerics]), NUMERIC_SWEEPS):
+                new = _shrunk(pull[j] + self.variance[j] * w[j], l1) / (self.variance[j] + l2)
+                pull -= self.numeric[j] * (new - w[j])
+                w[j] = new
+            for column in self.columns:
+                column = column[usable[column]]
+                share = self.share[column - numerics]
+                w[column] = _shrunk((self.moments - times(w))[column] + share * w[column], l1) / (share + l2)
+            self._move_together(w, l1, l2)
         return w, False
 
     def _move_together(self, w: np.ndarray, l1: float, l2: float) -> None:
-        """Move all weights in use towards their joint optimum, until the first reaches zero.
+        """Move all weights in use towards their joint optimum; those that would change sign become zero.
 
-        Where inputs add up to one another, moving along what they share changes the penalty
-        alone; that comes first.
+        The optimum is found by conjugate gradients. Where inputs add up to one another, moving
+        along what they share changes the penalty alone, so that direction is followed until
+        weights reach zero.
         """
         used = np.flatnonzero(w)
-        gram = self.gram[np.ix_(used, used)] + l2 * np.eye(len(used))
-        wanted = self.moments[used] - l1 * np.sign(w[used])
-        joint = np.linalg.lstsq(gram, wanted, rcond=1e-10)[0]
-        free = wanted - gram @ joint
-        shared = np.abs(free).max(initial=0) > TOLERANCE
-        step = free if shared else joint - w[used]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            reach = np.where(step * w[used] < 0, -w[used] / step, np.inf)
-        most = min(reach.min(initial=np.inf), np.inf if shared else 1)
-        if np.isfinite(most):
-            w[used] = np.where(reach == most, 0, w[used] + most * step)
-
-    def _optimal(self, w: np.ndarray, l1: float, l2: float) -> bool:
-        slope = self.moments - self.gram @ w - l2 * w
+        if not len(used):
+            return
+        old, m, covariance = w[used], np.searchsorted(used, len(self.numeric)), self.covariance(used)
+        sign, size = np.sign(old), self.share[used[m:] - len(self.numeric)] + l2
+        inverse = np.linalg.pinv(self.numeric[np.ix_(used[:m], used[:m])] + l2 * np.eye(m), 1e-12)
+
+        def times(x):
+            return covariance(x) + l2 * x
+
+        def scaled(x):
+            return np.r_[inverse @ x[:m], x[m:] / size]
+
+        slope = self.moments[used] - times(old)
+        rest, step = slope - l1 * sign, np.zeros(len(used))
+        way = scaled(rest)
+        length = rest @ way
+        for _ in range(STEPS):
+            if np.abs(rest).max() <= TOLERANCE / 10:
+                break
+            bent = times(way)
+            if way @ bent <= 1e-10 * (way[:m] @ way[:m] + way[m:] ** 2 @ size):
+                step = way * (100 * np.abs(old).max() / np.abs(way).max())
+                break
+            far = length / (way @ bent)
+            step, rest = step + far * way, rest - far * bent
+            after = scaled(rest)
+            length, before = rest @ after, length
+            way = after + length / before * way
+        for _ in range(HALVINGS):
+            new = np.where((old + step) * sign > 0, old + step, 0)
+            move = new - old
+            if move @ times(move) / 2 - slope @ move + l1 * (np.abs(new) - np.abs(old)).sum() < 0:
+                w[used] = new
+                return
+            step = step / 2
+
+    def _optimal(self, w: np.ndarray, slope: np.ndarray, l1: float) -> bool:
         return bool((np.where(w != 0, np.abs(slope - l1 * np.sign(w)), np.abs(slope) - l1) <= TOLERANCE).all())
 
     def raw_weights(self, w: np.ndarray) -> np.ndarray:
         """The same model as weights of all slots, with the intercept in the constant's."""
-        raw = np.zeros(self.slots.width)
-        raw[self.kept] = self.inputs.T @ w
+        raw, numerics = np.zeros(self.slots.width), len(self.numeric)
+        raw[self.kept] = np.r_[self.filled.T @ w[:numerics], w[numerics:]]
         raw[self.slots.constant] += self.target - self.means @ w
         return raw
 
 
+def _shrunk(pull, l1: float):
+    return np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
+
+
 def ridge_weights(slots: Slots, sums: pd.DataFrame, medians: np.ndarray, alphas: list[float]) -> np.ndarray:
     """Raw weights (slots x alphas) of ridge models, for any number of values in one category.
 

@@ -1,6 +1,7 @@
 """Models fitted from summed cross-products: optimality, and independence of later years."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -80,6 +81,32 @@ def test_models_of_many_institutions_need_no_table_of_all_pairs(spark):
     assert found[found.family == "ridge"].mae.max() < found[found.family == "lasso"].mae.min()
 
 
+def test_weak_penalties_reach_the_optimum_with_thousands_of_names():
+    """20,001 names, each in one place, under penalties that leave most of them a weight."""
+    n, spec = 60_000, cp.DEFAULT_SPEC
+    random, name = np.random.default_rng(1), np.arange(n) % 20_001
+    values = {c: name if c == "institution_name" else name % 7 for c in spec.categorical}
+    slots = cp.Slots(spec, {(c, str(v)): 0 for c in spec.categorical for v in np.unique(values[c])})
+    first = slots.constant + 2
+    slots = cp.Slots(spec, {x: first + i for i, x in enumerate(slots.categories)})
+    numbers = random.normal(size=(n, len(spec.numeric)))
+    score = 150 + numbers[:, 0] + random.normal(size=20_001)[name]
+    dense = np.column_stack([numbers, np.zeros_like(numbers), np.ones(n), score])
+    chosen = [np.array([slots.categories[c, str(v)] for v in values[c]]) for c in spec.categorical]
+    parts = [(np.repeat(np.arange(first), first), np.tile(np.arange(first), first), (dense.T @ dense).ravel())]
+    for at, a in enumerate(chosen):
+        parts += [(np.full(n, i), a, dense[:, i]) for i in range(first)]
+        parts += [(a, b, np.ones(n)) for b in chosen[at:]]
+    products = pd.DataFrame(dict(zip("ijs", map(np.concatenate, zip(*parts)))))
+    products = products[products.i <= products.j].groupby(["i", "j"], as_index=False).s.sum()
+    sums = cp.TrainingSums(slots, products, np.zeros(len(spec.numeric)), 1e-5)
+    w = None
+    for alpha in (0.001, 0.0001):
+        w, converged = sums.fit(LinearSpec("elastic_net", alpha, 0.1), w)
+        assert converged
+    assert (w != 0).sum() > 10_000
+
+
 @pytest.mark.parametrize("alpha", [0.001, 1.0, 100.0])
 def test_ridge_of_the_largest_category_last_equals_the_joint_solution(design, sums, alpha):
     products = cp.sum_products(design.train, sums.slots)
