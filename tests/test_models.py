@@ -69,6 +69,18 @@ def test_tree_shap_is_additive(spark, small_dir):
     assert np.abs(base + phi.sum(1) - rows.prediction.to_numpy()).max() < 1e-6
 
 
+def test_explained_rows_are_spread_over_tasks_and_importance_follows_them(spark, small_dir, monkeypatch):
+    small = RandomForestRegressor(featuresCol="features", labelCol="score", numTrees=3, maxDepth=5, seed=1)
+    monkeypatch.setattr(model_jobs, "fit_trees", lambda d, *kinds: [small.fit(d.train)])
+    monkeypatch.setattr(ts, "ROWS_AT_ONCE", 1)
+    rows = model_jobs.tree_shap(spark, small_dir).withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows.task.nunique() > 1 and not rows.duplicated([*model_jobs.KEYS, "slot"]).any()
+    means = rows.attribution.abs().groupby(rows.slot).mean()
+    expected = means.groupby(means.index.str.split("=").str[0]).sum()
+    found = model_jobs.shap_importance(spark, small_dir).toPandas().set_index("column_name").importance
+    assert len(found) == 18 and np.allclose(found[expected.index], expected)
+
+
 def test_tree_importances_sum_to_one(spark, small_dir):
     imp = model_jobs.tree_importance(spark, small_dir).toPandas()
     assert len(imp) == 18 and (imp.importance >= 0).all()
